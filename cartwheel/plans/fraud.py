@@ -74,3 +74,17 @@ def fraud_order_share_job(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_top_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Retail.load(spark, folder)
     return fraud_top_customers(t.orders, t.items, t.customers)
+
+
+def fraud_top_customers_from_text(spark: SparkSession, root: str, status: str = FRAUD_STATUS, k: int = 5,
+                                  sep: str = "\t", null_text: str = "null") -> DataFrame:
+    """The flagged-spend report from flat delimited exports under ``root/<table>/`` (orders, lines
+    and customers, columns in table order), read with explicit schemas.  Equals
+    ``fraud_top_customers`` over the tables the exports were written from."""
+    from cartwheel.sources.delimited import read_delimited
+    from cartwheel.tables import SCHEMAS
+
+    def load(name: str) -> DataFrame:
+        return read_delimited(spark, f"{root.rstrip('/')}/{name}", SCHEMAS[name], sep, null_text)
+
+    return fraud_top_customers(load("retail_orders"), load("order_items"), load("customers"), status, k)
