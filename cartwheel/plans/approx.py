@@ -1,6 +1,6 @@
-"""Approximate aggregates: distinct counts by HyperLogLog++ and quantiles by a Greenwald-Khanna
-summary.  Both are mergeable sketches, so they aggregate partially on every task and merge after
-the shuffle; memory per group is fixed, whatever the group's size."""
+"""Approximate aggregates: distinct counts by HyperLogLog sketches and quantiles by a
+Greenwald-Khanna summary.  Both are mergeable sketches, so they aggregate partially on every task
+and merge after the shuffle; memory per group is bounded, whatever the group's size."""
 
 from __future__ import annotations
 
@@ -10,24 +10,31 @@ from pyspark.sql import functions as F
 from cartwheel.plans.common import matched_orders, order_totals
 from cartwheel.tables import Movies, Retail
 
-# Relative standard deviation of the distinct-count sketch.  0.01 keeps each estimate well inside
-# a 5% error (five standard deviations).
-DISTINCT_RSD = 0.01
+# log2 of the number of HyperLogLog buckets.  2^14 buckets give a relative standard error near
+# 0.8%, so a 5% error is six standard errors away.  While a group holds few distinct values the
+# sketch keeps their hash coupons in a list, so small counts are exact rather than estimated
+# from sparse registers.
+DISTINCT_LG_K = 14
 
 # Quantile sketch accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_customers_per_day(orders: DataFrame, items: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(col: str, lg_k: int = DISTINCT_LG_K):
+    """Estimated number of distinct values of ``col`` in a group, as a bigint."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("bigint")
+
+
+def approx_distinct_customers_per_day(orders: DataFrame, items: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct buying customers per day (orders with lines only)."""
     return (matched_orders(orders, items)
             .groupBy("order_date")
-            .agg(F.approx_count_distinct("order_customer_id", rsd).alias("customers")))
+            .agg(approx_distinct("order_customer_id", lg_k).alias("customers")))
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_raters_per_movie(ratings: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct users per rated movie."""
-    return ratings.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("raters"))
+    return ratings.groupBy("movie_id").agg(approx_distinct("user_id", lg_k).alias("raters"))
 
 
 def approx_order_value_quantiles(orders: DataFrame, items: DataFrame,
