@@ -3,23 +3,29 @@
 from cartwheel.functions.columns import (
     epoch_day,
     exact_sum,
+    money_from_cents,
     money_text,
     order_day,
     order_month,
     ratio,
     split_keep_empty,
+    sum_cents,
     text_epoch_seconds,
+    to_cents,
     whitespace_words,
 )
 
 __all__ = [
     "epoch_day",
     "exact_sum",
+    "money_from_cents",
     "money_text",
     "order_day",
     "order_month",
     "ratio",
     "split_keep_empty",
+    "sum_cents",
     "text_epoch_seconds",
+    "to_cents",
     "whitespace_words",
 ]

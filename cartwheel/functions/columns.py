@@ -6,6 +6,7 @@ Everything here is a built-in expression, so it stays inside whole-stage code ge
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ def _col(c: str | Column) -> Column:
 
 def order_day(c: str | Column = "order_date") -> Column:
     """The calendar day of an order: the date written in the first ten characters of the text."""
-    return F.to_date(F.substring(_col(c), 1, 10), "yyyy-MM-dd")
+    return F.substring(_col(c), 1, 10).cast("date")
 
 
 def order_month(c: str | Column = "order_date") -> Column:
@@ -32,9 +33,25 @@ def order_month(c: str | Column = "order_date") -> Column:
     return F.substring(_col(c), 1, 7)
 
 
+def to_cents(c: str | Column) -> Column:
+    """Money with two decimals as a whole number of cents (exact)."""
+    return (_col(c) * F.lit(100)).cast("bigint")
+
+
+def money_from_cents(c: str | Column) -> Column:
+    """A whole number of cents as money, typed ``decimal(28,2)`` (exact)."""
+    return (_col(c).cast("decimal(28,0)") * F.lit(Decimal("0.01"))).cast(SUM_MONEY)
+
+
+def sum_cents(c: str | Column) -> Column:
+    """Exact sum of money as cents.  A 64-bit sum keeps the aggregation buffer a primitive long
+    (a decimal(28,2) buffer is an object per group); an overflow fails the query, it never wraps."""
+    return F.sum(to_cents(c))
+
+
 def exact_sum(c: str | Column) -> Column:
-    """Exact decimal sum of money, typed ``decimal(28,2)``; never a floating-point sum."""
-    return F.sum(_col(c)).cast(SUM_MONEY)
+    """Exact sum of money with two decimals, typed ``decimal(28,2)``; never a floating-point sum."""
+    return money_from_cents(sum_cents(c))
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:

@@ -2,6 +2,6 @@
 
 from cartwheel.operators.ranking import bottom_k, top_k, top_k_per_group
 from cartwheel.operators.bands import outside_band
-from cartwheel.operators.rows import delimited_line, render_delimited, tokens_of_lines
+from cartwheel.operators.rows import delimited_line, render_delimited, row_tokens, tokens_of_lines
 
-__all__ = ["bottom_k", "top_k", "top_k_per_group", "outside_band", "delimited_line", "render_delimited", "tokens_of_lines"]
+__all__ = ["bottom_k", "top_k", "top_k_per_group", "outside_band", "delimited_line", "render_delimited", "row_tokens", "tokens_of_lines"]

@@ -11,15 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import exact_sum, order_day
+from cartwheel.functions.columns import money_from_cents, order_day, sum_cents
 
 
 def order_totals(items: DataFrame) -> DataFrame:
-    """Per order id in the lines: ``order_total`` (exact), ``line_count`` (copies count)."""
-    return (items
-            .groupBy(F.col("order_item_order_id").alias("order_id"))
-            .agg(exact_sum("order_item_subtotal").alias("order_total"),
-                 F.count(F.lit(1)).alias("line_count")))
+    """Per order id in the lines: ``order_cents`` and ``order_total`` (the same exact amount in
+    cents and as money), and ``line_count`` (copies count).  Later sums add the cents."""
+    per_order = (items
+                 .groupBy(F.col("order_item_order_id").alias("order_id"))
+                 .agg(sum_cents("order_item_subtotal").alias("order_cents"),
+                      F.count(F.lit(1)).alias("line_count")))
+    return per_order.select("order_id", "order_cents", money_from_cents("order_cents").alias("order_total"),
+                            "line_count")
 
 
 def order_days(orders: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def order_days(orders: DataFrame) -> DataFrame:
 
 def matched_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders that have lines, with their totals: lines without an order and orders without lines
-    drop out.  Columns: order_id, order_customer_id, order_date, order_total, line_count."""
+    drop out.  Columns: order_id, order_customer_id, order_date, order_cents, order_total, line_count."""
     return order_totals(items).join(order_days(orders), "order_id")
 
 
@@ -43,20 +46,21 @@ def product_totals(items: DataFrame) -> DataFrame:
     per_pair = (items
                 .groupBy(F.col("order_item_product_id").alias("product_id"),
                          F.col("order_item_order_id").alias("order_id"))
-                .agg(F.sum("order_item_subtotal").alias("revenue"),
+                .agg(sum_cents("order_item_subtotal").alias("cents"),
                      F.sum(F.col("order_item_quantity").cast("bigint")).alias("units"),
                      F.count(F.lit(1)).alias("line_count")))
     return (per_pair.groupBy("product_id")
-            .agg(exact_sum("revenue").alias("revenue"),
+            .agg(money_from_cents(F.sum("cents")).alias("revenue"),
                  F.sum("units").alias("units"),
                  F.sum("line_count").alias("line_count"),
                  F.count(F.lit(1)).alias("order_count")))
 
 
 def product_revenue(items: DataFrame) -> DataFrame:
-    """Per product id in the lines: exact revenue only (one aggregation level)."""
-    return (items.groupBy(F.col("order_item_product_id").alias("product_id"))
-            .agg(exact_sum("order_item_subtotal").alias("revenue")))
+    """Per product id in the lines: exact revenue in cents (``cents``) and as money (``revenue``)."""
+    per_product = (items.groupBy(F.col("order_item_product_id").alias("product_id"))
+                   .agg(sum_cents("order_item_subtotal").alias("cents")))
+    return per_product.select("product_id", "cents", money_from_cents("cents").alias("revenue"))
 
 
 def product_departments(products: DataFrame, categories: DataFrame, departments: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import exact_sum, order_day, text_epoch_seconds
+from cartwheel.functions.columns import money_from_cents, order_day, text_epoch_seconds
 from cartwheel.plans.common import order_totals
 from cartwheel.tables import Movies, Retail
 
@@ -29,7 +29,7 @@ FRAUD_STATUS = "SUSPECTED_FRAUD"
 
 # Rating prediction -------------------------------------------------------------------------
 
-def fit_rating_biases(train: DataFrame, iterations: int = 3, user_reg: float = 5.0,
+def fit_rating_biases(train: DataFrame, iterations: int = 2, user_reg: float = 5.0,
                       movie_reg: float = 10.0) -> tuple:
     """Global mean and regularised per-movie and per-user offsets, fitted by alternating
     least squares on ``rating ~ mean + movie offset + user offset``.
@@ -115,13 +115,15 @@ def fraud_order_classifier(orders: DataFrame, items: DataFrame, customers: DataF
                            cutoff: str = FRAUD_CUTOFF) -> DataFrame:
     """Score orders from ``cutoff`` on for suspected fraud with a logistic regression fitted on
     the orders of earlier days.  Output: order_id, label and score in [0, 1]."""
-    feats = fraud_features(orders, items, customers)
+    # one feature row per order, written once to the checkpoint folder so that fitting and
+    # scoring do not each recompute the joins and the history window
+    feats = fraud_features(orders, items, customers).checkpoint()
     day = F.to_date(F.lit(cutoff))
     train = feats.where(F.col("order_date") < day)
     score = feats.where(F.col("order_date") >= day)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FRAUD_FEATURES, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001),
     ]).fit(train)
     return model.transform(score).select("order_id", F.col("label").cast("int").alias("label"),
                                          vector_to_array("probability")[1].alias("score"))
@@ -168,7 +170,8 @@ def customer_segments(customers: DataFrame, orders: DataFrame, items: DataFrame,
     form the segment 'no purchases'."""
     per_order = order_totals(items).join(orders.select("order_id", "order_customer_id"), "order_id")
     per_customer = (per_order.groupBy(F.col("order_customer_id").alias("customer_id"))
-                    .agg(F.count(F.lit(1)).alias("order_count"), exact_sum("order_total").alias("total_spend")))
+                    .agg(F.count(F.lit(1)).alias("order_count"),
+                         money_from_cents(F.sum("order_cents")).alias("total_spend")))
     buyers = (customers.select("customer_id").join(per_customer, "customer_id")
               .withColumn("average_order_value", (F.col("total_spend") / F.col("order_count")).cast("double"))
               .withColumn("f_orders", F.log1p(F.col("order_count").cast("double")))

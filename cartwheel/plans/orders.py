@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import exact_sum, order_day, order_month, ratio
+from cartwheel.functions.columns import money_from_cents, order_day, order_month, ratio
 from cartwheel.operators.bands import outside_band
 from cartwheel.operators.ranking import top_k
 from cartwheel.plans.common import matched_orders, order_days, order_totals, product_totals
@@ -26,7 +26,7 @@ def average_order_value(items: DataFrame) -> DataFrame:
     the global aggregate reads one row per order.
     """
     per_order = order_totals(items)
-    agg = per_order.agg(F.coalesce(exact_sum("order_total"), F.lit(0).cast("decimal(28,2)")).alias("revenue"),
+    agg = per_order.agg(F.coalesce(money_from_cents(F.sum("order_cents")), F.lit(0).cast("decimal(28,2)")).alias("revenue"),
                         F.count(F.lit(1)).alias("order_count"))
     return agg.select("revenue", "order_count", ratio("revenue", "order_count").alias("average"))
 
@@ -98,7 +98,7 @@ def order_value_buckets(orders: DataFrame, items: DataFrame, width: str = "50.00
     totals = order_totals(items).join(orders.select("order_id"), "order_id", "left_semi")
     bucket = (F.floor(F.col("order_total") / w) * w).cast("decimal(28,2)")
     return (totals.groupBy(bucket.alias("bucket_low"))
-            .agg(F.count(F.lit(1)).alias("order_count"), exact_sum("order_total").alias("revenue")))
+            .agg(F.count(F.lit(1)).alias("order_count"), money_from_cents(F.sum("order_cents")).alias("revenue")))
 
 
 ORDER_VALUE_BUCKETS_SQL = """
@@ -327,7 +327,7 @@ def customer_lifetime_spend(customers: DataFrame, orders: DataFrame, items: Data
     per_customer = (per_order.groupBy(F.col("order_customer_id").alias("customer_id"))
                     .agg(F.count(F.lit(1)).alias("order_count"),
                          F.sum("line_count").alias("line_count"),
-                         exact_sum("order_total").alias("total_spend"),
+                         money_from_cents(F.sum("order_cents")).alias("total_spend"),
                          F.min("order_date").alias("first_order_date"),
                          F.max("order_date").alias("last_order_date")))
     zero = F.lit(0).cast("decimal(28,2)")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import SUM_MONEY, exact_sum
+from cartwheel.functions.columns import SUM_MONEY, money_from_cents, sum_cents
 from cartwheel.operators.ranking import bottom_k, top_k, top_k_per_group
 from cartwheel.plans.common import (
     matched_orders,
@@ -28,7 +28,7 @@ def daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """
     return (matched_orders(orders, items)
             .groupBy("order_date")
-            .agg(exact_sum("order_total").alias("revenue"),
+            .agg(money_from_cents(F.sum("order_cents")).alias("revenue"),
                  F.count(F.lit(1)).alias("order_count")))
 
 
@@ -104,7 +104,7 @@ def top_customer_days(orders: DataFrame, items: DataFrame, customers: DataFrame,
     """
     per_day = (matched_orders(orders, items)
                .groupBy(F.col("order_customer_id").alias("customer_id"), "order_date")
-               .agg(exact_sum("order_total").alias("total")))
+               .agg(money_from_cents(F.sum("order_cents")).alias("total")))
     named = per_day.join(customers.select("customer_id", "customer_fname", "customer_lname"), "customer_id")
     return top_k(named.select("customer_id", "customer_fname", "customer_lname", "order_date", "total"),
                  k, [F.col("total").desc(), "customer_id", "order_date"])
@@ -133,7 +133,7 @@ def revenue_by_category(items: DataFrame, products: DataFrame, categories: DataF
                     .join(products.select("product_id", F.col("product_category_id").alias("category_id")),
                           "product_id")
                     .groupBy("category_id")
-                    .agg(exact_sum("revenue").alias("revenue")))
+                    .agg(money_from_cents(F.sum("cents")).alias("revenue")))
     return (per_category.join(categories.select("category_id", "category_name"), "category_id")
             .select("category_id", "category_name", "revenue")
             .orderBy(F.col("revenue").desc(), "category_id"))
@@ -155,7 +155,7 @@ def revenue_by_department(items: DataFrame, products: DataFrame, categories: Dat
     per_dept = (product_revenue(items)
                 .join(product_departments(products, categories, departments), "product_id")
                 .groupBy("department_id", "department_name")
-                .agg(exact_sum("revenue").alias("revenue")))
+                .agg(money_from_cents(F.sum("cents")).alias("revenue")))
     return top_k(per_dept, k, [F.col("revenue").desc(), "department_id"])
 
 
@@ -184,11 +184,11 @@ def monthly_revenue_by_department(orders: DataFrame, items: DataFrame, products:
                                       "order_item_subtotal")
                          .join(months, "order_id")
                          .groupBy("month", "product_id")
-                         .agg(F.sum("order_item_subtotal").alias("revenue")))
+                         .agg(sum_cents("order_item_subtotal").alias("cents")))
     return (per_month_product
             .join(product_departments(products, categories, departments), "product_id")
             .groupBy("month", "department_id", "department_name")
-            .agg(exact_sum("revenue").alias("revenue"))
+            .agg(money_from_cents(F.sum("cents")).alias("revenue"))
             .select("month", "department_id", "department_name", "revenue"))
 
 
@@ -212,7 +212,7 @@ def revenue_rollup_by_department_category(items: DataFrame, products: DataFrame,
     """
     joined = product_revenue(items).join(product_departments(products, categories, departments), "product_id")
     rolled = (joined.rollup("department_id", "category_id")
-              .agg(exact_sum("revenue").alias("revenue"),
+              .agg(money_from_cents(F.sum("cents")).alias("revenue"),
                    F.grouping_id().alias("_gid")))
     level = (F.when(F.col("_gid") == 0, "category")
              .when(F.col("_gid") == 1, "department")
@@ -246,10 +246,10 @@ def revenue_by_customer_state(orders: DataFrame, items: DataFrame, customers: Da
     """
     per_customer = (matched_orders(orders, items)
                     .groupBy(F.col("order_customer_id").alias("customer_id"))
-                    .agg(F.sum("order_total").alias("revenue"), F.count(F.lit(1)).alias("order_count")))
+                    .agg(F.sum("order_cents").alias("cents"), F.count(F.lit(1)).alias("order_count")))
     return (per_customer.join(customers.select("customer_id", "customer_state"), "customer_id")
             .groupBy("customer_state")
-            .agg(exact_sum("revenue").alias("revenue"),
+            .agg(money_from_cents(F.sum("cents")).alias("revenue"),
                  F.sum("order_count").alias("order_count"),
                  F.count(F.lit(1)).alias("customer_count")))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import whitespace_words
 from cartwheel.operators.ranking import top_k
-from cartwheel.operators.rows import render_delimited, tokens_of_lines
+from cartwheel.operators.rows import render_delimited, row_tokens, tokens_of_lines
 from cartwheel.tables import Retail, read_table
 
 
@@ -49,8 +49,12 @@ GROUP BY token ORDER BY frequency DESC, token
 
 def order_line_top_tokens(items: DataFrame, k: int = 5) -> DataFrame:
     """The k most frequent tab-separated field values of the order lines rendered as text
-    (ids and quantity plain, money with two decimals); ties to the smaller token."""
-    return token_frequency(render_delimited(items, "\t", "null"), "\t", k)
+    (ids and quantity plain, money with two decimals); ties to the smaller token.
+
+    The tokens are taken from the fields directly (``row_tokens``), which equals rendering each
+    line and splitting it on the tab."""
+    counts = row_tokens(items, "\t", "null").groupBy("token").agg(F.count(F.lit(1)).alias("frequency"))
+    return top_k(counts, k, [F.col("frequency").desc(), "token"])
 
 
 ORDER_LINE_TOP_TOKENS_SQL = """
