@@ -298,7 +298,7 @@ def save_report(lines: DataFrame, path: str) -> None:
 
 def repeat_customer_share(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Buyers with at least one order that has lines, those with two or more, and the share."""
-    line_orders = items.select(F.col("order_item_order_id").alias("order_id"))
+    line_orders = items.select(F.col("order_item_order_id").alias("order_id")).distinct()
     counting = orders.select("order_id", "order_customer_id").join(line_orders, "order_id", "left_semi")
     per_customer = counting.groupBy("order_customer_id").agg(F.count(F.lit(1)).alias("orders"))
     agg = per_customer.agg(F.count(F.lit(1)).alias("buyers"),

@@ -39,8 +39,10 @@ HAVING count(*) >= 2
 
 
 def orders_without_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders with no order-line rows (an anti-join on the order id)."""
-    return orders.join(items.select(F.col("order_item_order_id").alias("order_id")), "order_id", "left_anti")
+    """Orders with no order-line rows: an anti-join on the order id against the distinct order ids
+    of the lines (deduplicated map-side, so a hot order is one row per task)."""
+    line_orders = items.select(F.col("order_item_order_id").alias("order_id")).distinct()
+    return orders.join(line_orders, "order_id", "left_anti")
 
 
 ORDERS_WITHOUT_LINES_SQL = """

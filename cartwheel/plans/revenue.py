@@ -175,16 +175,17 @@ def monthly_revenue_by_department(orders: DataFrame, items: DataFrame, products:
                                   categories: DataFrame, departments: DataFrame) -> DataFrame:
     """Revenue per calendar month (yyyy-MM) and department id.
 
-    The one large join (lines to orders, for the month) comes first; lines are then aggregated per
-    month and product, which bounds the rows that meet the small product tables.
+    Lines are first summed per (order, product), which collapses re-delivered copies and bounds a
+    hot order by its number of distinct products; the one large join (with the orders, for the
+    month) follows, then a sum per month and product, so only that meets the small product tables.
     """
     months = orders.select("order_id", F.substring("order_date", 1, 7).alias("month"))
-    per_month_product = (items.select(F.col("order_item_order_id").alias("order_id"),
-                                      F.col("order_item_product_id").alias("product_id"),
-                                      "order_item_subtotal")
-                         .join(months, "order_id")
-                         .groupBy("month", "product_id")
+    per_order_product = (items.groupBy(F.col("order_item_order_id").alias("order_id"),
+                                       F.col("order_item_product_id").alias("product_id"))
                          .agg(sum_cents("order_item_subtotal").alias("cents")))
+    per_month_product = (per_order_product.join(months, "order_id")
+                         .groupBy("month", "product_id")
+                         .agg(F.sum("cents").alias("cents")))
     return (per_month_product
             .join(product_departments(products, categories, departments), "product_id")
             .groupBy("month", "department_id", "department_name")

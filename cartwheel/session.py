@@ -11,17 +11,27 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that every job assumes: adaptive execution re-plans joins and coalesces or splits
-# shuffle partitions at run time; times are read in UTC.
+# Settings that every job assumes: adaptive execution re-plans joins from measured sizes (a side
+# becomes a broadcast only when it is measured under the threshold), coalesces small shuffle
+# partitions and splits skewed ones; times are read in UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 ** 2, minimum: int = 8) -> int:
+    """A starting number of shuffle partitions for ``input_bytes`` of input: about one partition
+    per ``target_bytes`` (100 TB gives about 800,000; adaptive execution coalesces the small ones)."""
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
 def build_session(master: str = "local[*]", app_name: str = "cartwheel",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or fetch a session with the recommended settings.
