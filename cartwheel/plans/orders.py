@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import money_from_cents, order_day, order_month, ratio
+from cartwheel.functions.columns import money_from_cents, order_day, order_month, ratio, to_cents
 from cartwheel.operators.bands import outside_band
 from cartwheel.operators.ranking import top_k
 from cartwheel.plans.common import matched_orders, order_days, order_totals, product_totals
@@ -512,3 +512,66 @@ def product_sales_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_entered_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_entered_orders(Retail.load(spark, folder).orders)
+
+
+# Discounts and cohorts ------------------------------------------------------------------------
+
+def discounted_order_lines(items: DataFrame) -> DataFrame:
+    """Per product id in the lines: lines, discounted lines (subtotal differs from quantity times
+    the line's unit price) and the exact discount given, the list value minus the subtotal."""
+    cents = (F.col("order_item_quantity").cast("bigint") * to_cents("order_item_product_price")
+             - to_cents("order_item_subtotal"))
+    return (items.groupBy(F.col("order_item_product_id").alias("product_id"))
+            .agg(F.count(F.lit(1)).alias("line_count"),
+                 F.count_if(cents != 0).alias("discounted_lines"),
+                 money_from_cents(F.sum(cents)).alias("discount")))
+
+
+DISCOUNTED_ORDER_LINES_SQL = """
+SELECT order_item_product_id AS product_id, count(*) AS line_count,
+       count(*) FILTER (WHERE order_item_subtotal <> order_item_quantity * order_item_product_price)
+         AS discounted_lines,
+       CAST(sum(order_item_quantity * order_item_product_price - order_item_subtotal) AS DECIMAL(28,2)) AS discount
+FROM order_items GROUP BY 1
+"""
+
+
+def monthly_buyer_cohorts(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Buyers grouped by the month of their first order with lines (cohort), and how many of each
+    cohort bought in every later month: cohort_month, month, buyers, cohort_size and share.
+
+    Activity is one row per (customer, month); the first month is a per-customer minimum joined
+    back on the customer, and cohort sizes (one row per month) are joined last.
+    """
+    activity = (matched_orders(orders, items)
+                .groupBy("order_customer_id", F.date_format("order_date", "yyyy-MM").alias("month"))
+                .agg(F.count(F.lit(1)).alias("orders")))
+    first = activity.groupBy("order_customer_id").agg(F.min("month").alias("cohort_month"))
+    cells = (activity.join(first, "order_customer_id")
+             .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("buyers")))
+    sizes = cells.where(F.col("month") == F.col("cohort_month")).select(
+        "cohort_month", F.col("buyers").alias("cohort_size"))
+    return (cells.join(sizes, "cohort_month")
+            .select("cohort_month", "month", "buyers", "cohort_size",
+                    ratio("buyers", "cohort_size").alias("share")))
+
+
+MONTHLY_BUYER_COHORTS_SQL = """
+WITH activity AS (
+  SELECT DISTINCT o.order_customer_id AS c, substr(o.order_date, 1, 7) AS month
+  FROM retail_orders o WHERE o.order_id IN (SELECT order_item_order_id FROM order_items)),
+first AS (SELECT c, min(month) AS cohort_month FROM activity GROUP BY c),
+cells AS (SELECT f.cohort_month, a.month, count(*) AS buyers FROM activity a JOIN first f ON a.c = f.c GROUP BY 1, 2)
+SELECT x.cohort_month, x.month, x.buyers, s.buyers AS cohort_size,
+       CAST(x.buyers AS DOUBLE) / s.buyers AS share
+FROM cells x JOIN cells s ON s.cohort_month = x.cohort_month AND s.month = s.cohort_month
+"""
+
+
+def discounted_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    return discounted_order_lines(Retail.load(spark, folder).items)
+
+
+def monthly_buyer_cohorts_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Retail.load(spark, folder)
+    return monthly_buyer_cohorts(t.orders, t.items)

@@ -364,3 +364,28 @@ def top_products_per_category_job(spark: SparkSession, folder: str) -> DataFrame
 def top_orders_per_customer_day_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Retail.load(spark, folder)
     return top_orders_per_customer_day(t.orders, t.items)
+
+
+def revenue_by_weekday(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Revenue, orders with lines and lines per ISO day of the week (1 Monday .. 7 Sunday) of the
+    order day, over matched lines; sizes weekend and weekday staffing."""
+    weekday = (F.weekday("order_date") + 1).cast("int")
+    return (matched_orders(orders, items)
+            .groupBy(weekday.alias("weekday"))
+            .agg(money_from_cents(F.sum("order_cents")).alias("revenue"),
+                 F.count(F.lit(1)).alias("order_count"),
+                 F.sum("line_count").alias("line_count")))
+
+
+REVENUE_BY_WEEKDAY_SQL = """
+SELECT CAST(isodow(CAST(substr(o.order_date, 1, 10) AS DATE)) AS INTEGER) AS weekday,
+       CAST(sum(i.order_item_subtotal) AS DECIMAL(28,2)) AS revenue,
+       count(DISTINCT o.order_id) AS order_count, count(*) AS line_count
+FROM order_items i JOIN retail_orders o ON i.order_item_order_id = o.order_id
+GROUP BY 1
+"""
+
+
+def revenue_by_weekday_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Retail.load(spark, folder)
+    return revenue_by_weekday(t.orders, t.items)
