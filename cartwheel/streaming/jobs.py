@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwheel.functions.columns import order_day
+from cartwheel.functions.columns import money_from_cents, order_day, to_cents
 from cartwheel.sources import avro as avro_io
 from cartwheel.tables import SCHEMAS
 
@@ -158,33 +158,46 @@ def read_messages_avro(spark: SparkSession, output: str) -> DataFrame:
 
 def start_revenue_by_day(spark: SparkSession, orders_path: str, items_path: str, output: str, checkpoint: str,
                          once: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Daily revenue and orders with lines while orders and lines arrive as two streams.
-
-    A stream-stream inner join on the order id matches each line with its order whichever arrives
-    first; both sides stay in the join state because a line may precede its order by any amount.
-    Each micro-batch writes its new matches summed per (day, order); the day table reads them.
+    """Keep a day table of revenue and orders with lines current while orders and lines arrive as
+    two streams.
+
+    Two stream-stream inner joins on the order id run in one query: all lines with their orders
+    (revenue), and the first line of each order (lines deduplicated on the order id) with its
+    order, which fires exactly once per order that gets a line (the order count).  A line may
+    precede its order by any amount, so both sides stay in the join state.  Every micro-batch
+    writes its per-day deltas under ``deltas/batch=<id>`` and a new version of the day table
+    under ``days/batch=<id>``, the sum of all deltas so far (one row per day and batch, so the
+    table's cost is bounded by the calendar).  Both writes replace what a replay of the same
+    micro-batch would write, so a restart after a failure leaves no double count.
     """
     orders = read_stream(spark, "retail_orders", orders_path).select(
         "order_id", order_day("order_date").alias("order_date"))
     items = read_stream(spark, "order_items", items_path).select(
         F.col("order_item_order_id").alias("order_id"), "order_item_subtotal")
-    matched = items.join(orders, "order_id")
+    revenue = items.join(orders, "order_id").select(
+        "order_date", to_cents("order_item_subtotal").alias("cents"), F.lit(0).alias("new_orders"))
+    firsts = items.select("order_id").dropDuplicates(["order_id"]).join(orders, "order_id").select(
+        "order_date", F.lit(0).cast("bigint").alias("cents"), F.lit(1).alias("new_orders"))
+    events = revenue.unionByName(firsts)
+    root = output.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("order_date", "order_id")
-         .agg(F.sum("order_item_subtotal").alias("revenue"), F.count(F.lit(1)).alias("lines"))
-         .write.mode("overwrite").parquet(_batch_path(output, batch_id)))
+        (batch.groupBy("order_date").agg(F.sum("cents").alias("cents"), F.sum("new_orders").alias("order_count"))
+         .write.mode("overwrite").parquet(f"{root}/deltas/batch={batch_id}"))
+        deltas = batch.sparkSession.read.parquet(f"{root}/deltas").where(F.col("batch") <= batch_id)
+        (deltas.groupBy("order_date").agg(F.sum("cents").alias("cents"), F.sum("order_count").alias("order_count"))
+         .write.mode("overwrite").parquet(f"{root}/days/batch={batch_id}"))
 
-    w = matched.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    w = events.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(w, once, interval).start()
 
 
 def read_revenue_by_day(spark: SparkSession, output: str) -> DataFrame:
-    """The day table: exact revenue and distinct orders with matched lines per day."""
-    per_order = (_committed_batches(spark, output).groupBy("order_date", "order_id")
-                 .agg(F.sum("revenue").alias("revenue")))
-    return per_order.groupBy("order_date").agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
-                                                F.count(F.lit(1)).alias("order_count"))
+    """The newest version of the day table: exact revenue and orders with matched lines per day."""
+    versions = spark.read.parquet(f"{output.rstrip('/')}/days")
+    newest = versions.agg(F.max("batch")).scalar()
+    return (versions.where(F.col("batch") == newest)
+            .select("order_date", money_from_cents("cents").alias("revenue"), F.col("order_count").cast("bigint")))
 
 
 def run_to_end(query: StreamingQuery) -> None:
