@@ -291,7 +291,7 @@ def save_report(lines: DataFrame, path: str) -> None:
     A sort before the write range-partitions the lines, and part files are numbered in range
     order, so reading the folder's files in name order gives the lines in order.
     """
-    lines.orderBy("line_no").select("line").write.mode("overwrite").text(path)
+    lines.orderBy("line_no").select("line").write.mode("errorifexists").text(path)
 
 
 # Customers ----------------------------------------------------------------------------------

@@ -155,7 +155,7 @@ UNION ALL SELECT 'category_without_department',
 
 def write_clean_order_lines(items: DataFrame, path: str) -> DataFrame:
     """Write the de-duplicated order lines as Parquet at ``path`` and return the written table."""
-    dedupe_order_lines(items).write.mode("overwrite").parquet(path)
+    dedupe_order_lines(items).write.mode("errorifexists").parquet(path)
     return items.sparkSession.read.parquet(path)
 
 

@@ -21,7 +21,7 @@ def save_token_counts(counts: DataFrame, path: str) -> None:
     """Save counts as text lines ``token<TAB>frequency``, most frequent first."""
     (counts.orderBy(F.col("frequency").desc(), "token")
      .select(F.concat_ws("\t", "token", F.col("frequency").cast("string")).alias("value"))
-     .write.mode("overwrite").text(path))
+     .write.mode("errorifexists").text(path))
 
 
 def customer_field_frequency(customers: DataFrame) -> DataFrame:

@@ -44,21 +44,27 @@ def start_order_status_counts(spark: SparkSession, orders_path: str, output: str
                               once: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Running number of orders per status as stored (nulls one group).
 
-    The counts are streaming state (one row per status) and each micro-batch rewrites the whole,
-    small, result table.
+    The counts are streaming state (one row per status); each micro-batch writes the whole, small,
+    result as a new version ``batch=<id>``, and readers take the newest version.
     """
     counts = read_stream(spark, "retail_orders", orders_path).groupBy("order_status").agg(
         F.count(F.lit(1)).alias("order_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(_batch_path(output, batch_id))
 
     w = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(w, once, interval).start()
 
 
 def read_order_status_counts(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output)
+    return newest_version(spark, output).drop("batch")
+
+
+def newest_version(spark: SparkSession, output: str) -> DataFrame:
+    """The rows of the newest ``batch=<id>`` version under ``output``."""
+    versions = _committed_batches(spark, output)
+    return versions.where(F.col("batch") == versions.agg(F.max("batch")).scalar())
 
 
 # Fraud alerts ------------------------------------------------------------------------------
@@ -194,9 +200,7 @@ def start_revenue_by_day(spark: SparkSession, orders_path: str, items_path: str,
 
 def read_revenue_by_day(spark: SparkSession, output: str) -> DataFrame:
     """The newest version of the day table: exact revenue and orders with matched lines per day."""
-    versions = spark.read.parquet(f"{output.rstrip('/')}/days")
-    newest = versions.agg(F.max("batch")).scalar()
-    return (versions.where(F.col("batch") == newest)
+    return (newest_version(spark, f"{output.rstrip('/')}/days")
             .select("order_date", money_from_cents("cents").alias("revenue"), F.col("order_count").cast("bigint")))
 
 

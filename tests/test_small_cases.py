@@ -1,4 +1,7 @@
-"""Hand-made cases for the semantics that are easy to get wrong."""
+"""Hand-made cases for the semantics that are easy to get wrong.
+
+Every row here (names, addresses, orders) is made up for the tests.
+"""
 
 from __future__ import annotations
 
