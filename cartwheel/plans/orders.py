@@ -540,18 +540,18 @@ def monthly_buyer_cohorts(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Buyers grouped by the month of their first order with lines (cohort), and how many of each
     cohort bought in every later month: cohort_month, month, buyers, cohort_size and share.
 
-    Activity is one row per (customer, month); the first month is a per-customer minimum joined
-    back on the customer, and cohort sizes (one row per month) are joined last.
+    Each customer's active months are collected into a set (bounded by the calendar, and combined
+    on every task before the shuffle); its smallest element is the cohort.  Cohort sizes come from
+    a window over the cohort's cells, at most one row per month.
     """
-    activity = (matched_orders(orders, items)
-                .groupBy("order_customer_id", F.date_format("order_date", "yyyy-MM").alias("month"))
-                .agg(F.count(F.lit(1)).alias("orders")))
-    first = activity.groupBy("order_customer_id").agg(F.min("month").alias("cohort_month"))
-    cells = (activity.join(first, "order_customer_id")
+    months = (matched_orders(orders, items)
+              .groupBy("order_customer_id")
+              .agg(F.collect_set(F.date_format("order_date", "yyyy-MM")).alias("months")))
+    cells = (months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
              .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("buyers")))
-    sizes = cells.where(F.col("month") == F.col("cohort_month")).select(
-        "cohort_month", F.col("buyers").alias("cohort_size"))
-    return (cells.join(sizes, "cohort_month")
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("buyers"))).over(
+        Window.partitionBy("cohort_month"))
+    return (cells.withColumn("cohort_size", size)
             .select("cohort_month", "month", "buyers", "cohort_size",
                     ratio("buyers", "cohort_size").alias("share")))
 
