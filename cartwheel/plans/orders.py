@@ -575,3 +575,36 @@ def discounted_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_buyer_cohorts_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Retail.load(spark, folder)
     return monthly_buyer_cohorts(t.orders, t.items)
+
+
+def product_price_drift(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product id in the lines: its catalogue price (null when the product is unknown), the
+    lines, the lines whose unit price differs from the catalogue price, and the lowest and highest
+    unit price seen on a line.  Lines are aggregated per (product, unit price) first, so the join
+    with the catalogue carries one row per price a product was sold at."""
+    per_price = (items.groupBy(F.col("order_item_product_id").alias("product_id"),
+                               F.col("order_item_product_price").alias("price"))
+                 .agg(F.count(F.lit(1)).alias("lines")))
+    joined = per_price.join(products.select("product_id", "product_price"), "product_id", "left")
+    return (joined.groupBy("product_id")
+            .agg(F.first("product_price").alias("catalogue_price"),
+                 F.sum("lines").alias("line_count"),
+                 F.coalesce(F.sum(F.when(F.col("price") != F.col("product_price"), F.col("lines"))),
+                            F.lit(0)).cast("bigint").alias("off_price_lines"),
+                 F.min("price").alias("min_line_price"),
+                 F.max("price").alias("max_line_price")))
+
+
+PRODUCT_PRICE_DRIFT_SQL = """
+SELECT i.order_item_product_id AS product_id, any_value(p.product_price) AS catalogue_price,
+       count(*) AS line_count,
+       count(*) FILTER (WHERE i.order_item_product_price <> p.product_price) AS off_price_lines,
+       min(i.order_item_product_price) AS min_line_price, max(i.order_item_product_price) AS max_line_price
+FROM order_items i LEFT JOIN products p ON p.product_id = i.order_item_product_id
+GROUP BY 1
+"""
+
+
+def product_price_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Retail.load(spark, folder)
+    return product_price_drift(t.items, t.products)
