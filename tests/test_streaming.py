@@ -37,6 +37,7 @@ def drop(spark, rows, name, path):
 def test_status_counts_and_fraud_alerts_survive_a_restart(spark, scratch_dir):
     root = fresh(scratch_dir, "orders")
     rows = orders_rows()
+    # a made-up customer for the test
     customers = spark.createDataFrame([(1, "Ann", "Lee", "X", "X", None, "c", "TX", None)], SCHEMAS["customers"])
     for wave in (rows[:15], rows[15:]):
         drop(spark, wave, "retail_orders", root + "/in")
