@@ -13,7 +13,6 @@ from cartwheel.functions.columns import SUM_MONEY, money_from_cents, sum_cents
 from cartwheel.operators.ranking import bottom_k, top_k, top_k_per_group
 from cartwheel.plans.common import (
     matched_orders,
-    order_totals,
     product_departments,
     product_revenue,
 )

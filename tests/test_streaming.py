@@ -7,7 +7,6 @@ import os
 import uuid
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from cartwheel.plans import orders as order_jobs
 from cartwheel.plans import revenue
