@@ -608,3 +608,46 @@ GROUP BY 1
 def product_price_drift_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Retail.load(spark, folder)
     return product_price_drift(t.items, t.products)
+
+
+def lapsed_customers(customers: DataFrame, orders: DataFrame, items: DataFrame, days: int = 90) -> DataFrame:
+    """Known customers whose last order with lines is more than ``days`` days before the latest
+    order day with lines in the data, with that last day, the gap, their orders with lines and
+    their spend: a win-back mailing list.
+
+    The latest day is a scalar subquery; per-customer figures come from one aggregate over the
+    orders that have lines.
+    """
+    matched = matched_orders(orders, items)
+    latest = matched.agg(F.max("order_date")).scalar()
+    per_customer = (matched.groupBy(F.col("order_customer_id").alias("customer_id"))
+                    .agg(F.max("order_date").alias("last_order_date"),
+                         F.count(F.lit(1)).alias("order_count"),
+                         money_from_cents(F.sum("order_cents")).alias("total_spend")))
+    gap = F.datediff(latest, F.col("last_order_date"))
+    return (per_customer.join(customers.select("customer_id"), "customer_id", "left_semi")
+            .where(gap > days)
+            .select("customer_id", "last_order_date", gap.alias("days_since"), "order_count", "total_spend"))
+
+
+LAPSED_CUSTOMERS_SQL = """
+WITH m AS (
+  SELECT o.order_customer_id AS customer_id, CAST(substr(o.order_date, 1, 10) AS DATE) AS d, o.order_id,
+         sum(i.order_item_subtotal) AS total
+  FROM retail_orders o JOIN order_items i ON i.order_item_order_id = o.order_id
+  GROUP BY 1, 2, 3),
+latest AS (SELECT max(d) AS d FROM m),
+per_customer AS (
+  SELECT customer_id, max(d) AS last_order_date, count(*) AS order_count,
+         CAST(sum(total) AS DECIMAL(28,2)) AS total_spend
+  FROM m GROUP BY 1)
+SELECT p.customer_id, p.last_order_date, CAST(date_diff('day', p.last_order_date, l.d) AS INTEGER) AS days_since,
+       p.order_count, p.total_spend
+FROM per_customer p, latest l
+WHERE p.customer_id IN (SELECT customer_id FROM customers) AND date_diff('day', p.last_order_date, l.d) > 90
+"""
+
+
+def lapsed_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Retail.load(spark, folder)
+    return lapsed_customers(t.customers, t.orders, t.items)
