@@ -93,3 +93,62 @@ def test_messages_stream_to_avro_with_quarantine(spark, scratch_dir):
     got = sorted(tuple(r) for r in jobs.read_messages_avro(spark, root + "/avro").collect())
     assert got == [("a", 'x "q"\nz', 1), ("a", 'x "q"\nz', 1), ("c", "ü", 3)]
     assert sorted(r.value for r in spark.read.text(root + "/q/batch=*").collect()) == sorted([lines[1], lines[3]])
+
+
+def forget_last_commit(checkpoint):
+    """Simulate a crash after the sink wrote a micro-batch but before the commit was recorded."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    return int(last)
+
+
+def test_replayed_micro_batches_are_not_counted_twice(spark, scratch_dir):
+    root = fresh(scratch_dir, "replay")
+    o, i = orders_rows(), items_rows()
+    drop(spark, o, "retail_orders", root + "/orders")
+    drop(spark, i, "order_items", root + "/items")
+    customers = spark.createDataFrame([], SCHEMAS["customers"])
+    starts = {
+        "revenue": lambda: jobs.start_revenue_by_day(spark, root + "/orders", root + "/items", root + "/rev",
+                                                     root + "/cp_rev"),
+        "status": lambda: jobs.start_order_status_counts(spark, root + "/orders", root + "/st", root + "/cp_st"),
+        "alerts": lambda: jobs.start_fraud_alerts(spark, root + "/orders", customers, root + "/al", root + "/cp_al"),
+    }
+    for name, start in starts.items():
+        jobs.run_to_end(start())
+        forget_last_commit(root + "/cp_" + {"revenue": "rev", "status": "st", "alerts": "al"}[name])
+        jobs.run_to_end(start())
+    want = revenue.revenue_by_day(spark.createDataFrame(o, SCHEMAS["retail_orders"]),
+                                  spark.createDataFrame(i, SCHEMAS["order_items"]))
+    assert_same_rows([tuple(r) for r in jobs.read_revenue_by_day(spark, root + "/rev").collect()],
+                     [tuple(r) for r in want.collect()])
+    counts = order_jobs.order_count_by_status(spark.createDataFrame(o, SCHEMAS["retail_orders"]))
+    assert_same_rows([tuple(r) for r in jobs.read_order_status_counts(spark, root + "/st").collect()],
+                     [tuple(r) for r in counts.collect()])
+    assert jobs.read_fraud_alerts(spark, root + "/al").count() == sum(1 for r in o if r[3] == "SUSPECTED_FRAUD")
+
+
+def test_replayed_batches_of_ratings_and_messages(spark, scratch_dir):
+    root = fresh(scratch_dir, "replay2")
+    base = 1_650_000_000
+    ratings = [(u, 10 + u % 3, 1 + u % 5, str(base + 600 * u)) for u in range(1, 40)]
+    drop(spark, ratings, "ratings", root + "/ratings")
+    # made-up message lines for the test
+    lines = ['{"username":"a","tweet":"x","timestamp":1}', '{"username":"b"}', '{"username":"c","tweet":"z","timestamp":2}']
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(root + "/msgs")
+    hourly = lambda: jobs.start_hourly_movie_ratings(spark, root + "/ratings", root + "/hr", root + "/cp_hr")
+    msgs = lambda: jobs.start_messages_to_avro(spark, root + "/msgs", root + "/av", root + "/q", root + "/cp_av")
+    for start, cp in ((hourly, "/cp_hr"), (msgs, "/cp_av")):
+        jobs.run_to_end(start())
+        forget_last_commit(root + cp)
+        jobs.run_to_end(start())
+    got = {(r.movie_id, r.window_start): r.rating_count for r in jobs.read_hourly_movie_ratings(spark, root + "/hr").collect()}
+    want = {}
+    for u, m, _, ts in ratings:
+        key = (m, int(ts) // 3600 * 3600)
+        want[key] = want.get(key, 0) + 1
+    assert got == want
+    assert sorted(tuple(r) for r in jobs.read_messages_avro(spark, root + "/av").collect()) == [("a", "x", 1), ("c", "z", 2)]
