@@ -146,8 +146,9 @@ def start_messages_to_avro(spark: SparkSession, input_path: str, output: str, qu
 
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = avro_io.validate_json_lines(batch, avro_io.MESSAGE_SCHEMA)
+        # a replayed micro-batch rewrites its own folders
         avro_io.write_avro(checked.where(F.col("valid")).select("record.*"), _batch_path(output, batch_id),
-                           avro_io.MESSAGE_SCHEMA, codec)
+                           avro_io.MESSAGE_SCHEMA, codec, mode="overwrite")
         (checked.where(~F.col("valid")).select(F.col("line").alias("value"))
          .write.mode("overwrite").text(_batch_path(quarantine, batch_id)))
 
