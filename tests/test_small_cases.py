@@ -203,3 +203,15 @@ def test_integrity_check_reports_all_nine_checks(spark):
     assert got == {"line_without_order": 1, "line_without_product": 1, "repeated_line": 1,
                    "order_without_customer": 1, "order_without_lines": 2, "order_status_null": 1,
                    "order_status_unknown": 1, "product_without_category": 1, "category_without_department": 1}
+
+
+def test_command_line_runner_writes_a_job_result(spark, scratch_dir):
+    import os
+    import uuid
+
+    from cartwheel.__main__ import main
+    from tests.helpers import data_dir
+
+    out = os.path.join(scratch_dir, f"cli-{uuid.uuid4().hex[:8]}")
+    main(["orders.order_count_by_status", data_dir("sf0.001"), out])
+    assert spark.read.parquet(out).count() == orders.order_count_by_status_job(spark, data_dir("sf0.001")).count()
