@@ -210,8 +210,17 @@ def test_command_line_runner_writes_a_job_result(spark, scratch_dir):
     import uuid
 
     from cartwheel.__main__ import main
+    from cartwheel.session import RECOMMENDED_CONF
     from tests.helpers import data_dir
 
+    before = {k: spark.conf.get(k, None) for k in RECOMMENDED_CONF if k.startswith("spark.sql.")}
     out = os.path.join(scratch_dir, f"cli-{uuid.uuid4().hex[:8]}")
-    main(["orders.order_count_by_status", data_dir("sf0.001"), out])
+    try:
+        main(["orders.order_count_by_status", data_dir("sf0.001"), out])
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     assert spark.read.parquet(out).count() == orders.order_count_by_status_job(spark, data_dir("sf0.001")).count()
