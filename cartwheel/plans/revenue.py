@@ -174,17 +174,19 @@ def monthly_revenue_by_department(orders: DataFrame, items: DataFrame, products:
                                   categories: DataFrame, departments: DataFrame) -> DataFrame:
     """Revenue per calendar month (yyyy-MM) and department id.
 
-    Lines are first summed per (order, product), which collapses re-delivered copies and bounds a
-    hot order by its number of distinct products; the one large join (with the orders, for the
-    month) follows, then a sum per month and product, so only that meets the small product tables.
+    The one large join (lines with orders, for the month) comes first: it shuffles the lines once
+    on the order id (a hot order is split by adaptive skew-join handling), or not at all when the
+    orders fit a broadcast.  Lines are then summed per month and product, partially on every task,
+    so only that small aggregate meets the product tables.  Summing per (order, product) first
+    would hash on both keys and force a second shuffle of the lines for the join.
     """
     months = orders.select("order_id", F.substring("order_date", 1, 7).alias("month"))
-    per_order_product = (items.groupBy(F.col("order_item_order_id").alias("order_id"),
-                                       F.col("order_item_product_id").alias("product_id"))
-                         .agg(sum_cents("order_item_subtotal").alias("cents")))
-    per_month_product = (per_order_product.join(months, "order_id")
+    per_month_product = (items.select(F.col("order_item_order_id").alias("order_id"),
+                                      F.col("order_item_product_id").alias("product_id"),
+                                      "order_item_subtotal")
+                         .join(months, "order_id")
                          .groupBy("month", "product_id")
-                         .agg(F.sum("cents").alias("cents")))
+                         .agg(sum_cents("order_item_subtotal").alias("cents")))
     return (per_month_product
             .join(product_departments(products, categories, departments), "product_id")
             .groupBy("month", "department_id", "department_name")
