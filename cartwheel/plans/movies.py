@@ -200,3 +200,34 @@ def user_rating_activity_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
     return rating_distribution(Movies.load(spark, folder).ratings)
+
+
+def rating_drift_by_month(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Ratings and mean rating per genre and calendar month (UTC) of the rating time, to see
+    whether tastes move over time.  Ratings without a time are left out; a rating counts once for
+    each distinct genre of its movie.  Ratings are summed per (movie, month) before the genres
+    are joined."""
+    month = F.date_format(F.timestamp_seconds(text_epoch_seconds("timestamp")), "yyyy-MM")
+    per_movie_month = (ratings.where(F.col("timestamp").isNotNull())
+                       .groupBy("movie_id", month.alias("month"))
+                       .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("bigint")).alias("s")))
+    return (per_movie_month.join(movie_genres(movies), "movie_id")
+            .groupBy("genre", "month")
+            .agg(F.sum("n").alias("rating_count"), F.sum("s").alias("s"))
+            .select("genre", "month", "rating_count", ratio("s", "rating_count").alias("mean_rating")))
+
+
+RATING_DRIFT_BY_MONTH_SQL = """
+WITH g AS (SELECT DISTINCT movie_id, genre FROM (SELECT movie_id, unnest(genres) AS genre FROM movies)
+           WHERE genre IS NOT NULL)
+SELECT g.genre, strftime(make_timestamp(CAST(r.timestamp AS BIGINT) * 1000000), '%Y-%m') AS month,
+       count(*) AS rating_count, CAST(sum(r.rating) AS DOUBLE) / count(*) AS mean_rating
+FROM ratings r JOIN g ON r.movie_id = g.movie_id
+WHERE r.timestamp IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def rating_drift_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Movies.load(spark, folder)
+    return rating_drift_by_month(t.ratings, t.movies)

@@ -390,3 +390,48 @@ GROUP BY 1
 def revenue_by_weekday_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Retail.load(spark, folder)
     return revenue_by_weekday(t.orders, t.items)
+
+
+def department_mix_by_state(orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame,
+                            categories: DataFrame, departments: DataFrame) -> DataFrame:
+    """Each customer state's revenue split across departments (matched lines of known customers
+    and fully linked products), as amounts and as the share of the state's revenue.
+
+    Lines meet orders once (on the order id), are summed per (customer, product), then per
+    (state, department); the state totals come from a window over at most one row per department.
+    """
+    lines = (items.select(F.col("order_item_order_id").alias("order_id"),
+                          F.col("order_item_product_id").alias("product_id"), "order_item_subtotal")
+             .join(orders.select("order_id", F.col("order_customer_id").alias("customer_id")), "order_id")
+             .groupBy("customer_id", "product_id")
+             .agg(sum_cents("order_item_subtotal").alias("cents")))
+    per_cell = (lines.join(customers.select("customer_id", "customer_state"), "customer_id")
+                .join(product_departments(products, categories, departments), "product_id")
+                .groupBy("customer_state", "department_id", "department_name")
+                .agg(F.sum("cents").alias("cents")))
+    state_total = F.sum("cents").over(Window.partitionBy("customer_state"))
+    return per_cell.select("customer_state", "department_id", "department_name",
+                           money_from_cents("cents").alias("revenue"),
+                           (F.col("cents").cast("double") / state_total.cast("double")).alias("share"))
+
+
+DEPARTMENT_MIX_BY_STATE_SQL = """
+WITH cell AS (
+  SELECT c.customer_state, d.department_id, d.department_name,
+         sum(CAST(i.order_item_subtotal * 100 AS BIGINT)) AS cents
+  FROM order_items i
+  JOIN retail_orders o ON i.order_item_order_id = o.order_id
+  JOIN customers c ON c.customer_id = o.order_customer_id
+  JOIN products p ON p.product_id = i.order_item_product_id
+  JOIN categories g ON g.category_id = p.product_category_id
+  JOIN departments d ON d.department_id = g.category_department_id
+  GROUP BY 1, 2, 3)
+SELECT customer_state, department_id, department_name, CAST(cents / 100 AS DECIMAL(28,2)) AS revenue,
+       CAST(cents AS DOUBLE) / CAST(sum(cents) OVER (PARTITION BY customer_state) AS DOUBLE) AS share
+FROM cell
+"""
+
+
+def department_mix_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Retail.load(spark, folder)
+    return department_mix_by_state(t.orders, t.items, t.customers, t.products, t.categories, t.departments)
