@@ -24,7 +24,12 @@ def _trigger(writer, once: bool, interval: str):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
 
 
-def read_stream(spark: SparkSession, name: str, path: str, max_files: int = 1) -> DataFrame:
+# New files taken per micro-batch: large enough to keep a cluster busy, small enough to bound a
+# micro-batch after a backlog.
+MAX_FILES_PER_BATCH = 100
+
+
+def read_stream(spark: SparkSession, name: str, path: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """New Parquet files of table ``name`` arriving in ``path``, ``max_files`` per micro-batch."""
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", str(max_files)).parquet(path)
 
@@ -41,13 +46,14 @@ def _committed_batches(spark: SparkSession, root: str) -> DataFrame:
 # Orders per status -------------------------------------------------------------------------
 
 def start_order_status_counts(spark: SparkSession, orders_path: str, output: str, checkpoint: str,
-                              once: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                              once: bool = True, interval: str = "1 minute",
+                              max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
     """Running number of orders per status as stored (nulls one group).
 
     The counts are streaming state (one row per status); each micro-batch writes the whole, small,
     result as a new version ``batch=<id>``, and readers take the newest version.
     """
-    counts = read_stream(spark, "retail_orders", orders_path).groupBy("order_status").agg(
+    counts = read_stream(spark, "retail_orders", orders_path, max_files).groupBy("order_status").agg(
         F.count(F.lit(1)).alias("order_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -79,13 +85,14 @@ def fraud_alerts(orders: DataFrame, customers: DataFrame, status: str = FRAUD_ST
 
 
 def start_fraud_alerts(spark: SparkSession, orders_path: str, customers: DataFrame, output: str, checkpoint: str,
-                       once: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                       once: bool = True, interval: str = "1 minute",
+                       max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
     """Append an alert row to a Parquet table for every flagged order as orders arrive.
 
     The customers are a static table joined to the stream; the file sink records committed files
     in its own log, so readers never see a half-written micro-batch.
     """
-    alerts = fraud_alerts(read_stream(spark, "retail_orders", orders_path), customers)
+    alerts = fraud_alerts(read_stream(spark, "retail_orders", orders_path, max_files), customers)
     w = alerts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint) \
         .option("path", output)
     return _trigger(w, once, interval).start()
@@ -99,14 +106,14 @@ def read_fraud_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 def start_hourly_movie_ratings(spark: SparkSession, ratings_path: str, output: str, checkpoint: str,
                                max_delay: str = "31 days", once: bool = True,
-                               interval: str = "1 minute") -> StreamingQuery:
+                               interval: str = "1 minute", max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
     """Hourly rating count and rating sum per movie in event time.
 
     Rows later than ``max_delay`` behind the newest event time may be dropped and their hours'
     state released; within it, late rows still count in their own hour.  Every micro-batch writes
     the hours it changed; the newest version of each hour is the result.
     """
-    ratings = read_stream(spark, "ratings", ratings_path)
+    ratings = read_stream(spark, "ratings", ratings_path, max_files)
     timed = (ratings.where(F.col("timestamp").isNotNull())
              .withColumn("event_time", F.timestamp_seconds(F.col("timestamp").cast("bigint")))
              .withWatermark("event_time", max_delay))
@@ -139,7 +146,7 @@ def read_hourly_movie_ratings(spark: SparkSession, output: str) -> DataFrame:
 
 def start_messages_to_avro(spark: SparkSession, input_path: str, output: str, quarantine: str, checkpoint: str,
                            codec: str = "snappy", once: bool = True, interval: str = "1 minute",
-                           max_files: int = 1) -> StreamingQuery:
+                           max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
     """Encode arriving JSON-line files into Avro records; lines breaking the schema go unchanged to
     the quarantine folder as text.  Each micro-batch writes one Avro folder and one quarantine folder."""
     lines = spark.readStream.option("maxFilesPerTrigger", str(max_files)).text(input_path)
@@ -164,7 +171,8 @@ def read_messages_avro(spark: SparkSession, output: str) -> DataFrame:
 # Revenue by day from two streams ----------------------------------------------------------
 
 def start_revenue_by_day(spark: SparkSession, orders_path: str, items_path: str, output: str, checkpoint: str,
-                         once: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                         once: bool = True, interval: str = "1 minute",
+                         max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
     """Keep a day table of revenue and orders with lines current while orders and lines arrive as
     two streams.
 
@@ -177,9 +185,9 @@ def start_revenue_by_day(spark: SparkSession, orders_path: str, items_path: str,
     table's cost is bounded by the calendar).  Both writes replace what a replay of the same
     micro-batch would write, so a restart after a failure leaves no double count.
     """
-    orders = read_stream(spark, "retail_orders", orders_path).select(
+    orders = read_stream(spark, "retail_orders", orders_path, max_files).select(
         "order_id", order_day("order_date").alias("order_date"))
-    items = read_stream(spark, "order_items", items_path).select(
+    items = read_stream(spark, "order_items", items_path, max_files).select(
         F.col("order_item_order_id").alias("order_id"), "order_item_subtotal")
     revenue = items.join(orders, "order_id").select(
         "order_date", to_cents("order_item_subtotal").alias("cents"), F.lit(0).alias("new_orders"))
