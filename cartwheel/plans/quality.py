@@ -153,9 +153,14 @@ UNION ALL SELECT 'category_without_department',
 """
 
 
-def write_clean_order_lines(items: DataFrame, path: str) -> DataFrame:
-    """Write the de-duplicated order lines as Parquet at ``path`` and return the written table."""
-    dedupe_order_lines(items).write.mode("errorifexists").parquet(path)
+def write_clean_order_lines(items: DataFrame, path: str, table: str | None = None) -> DataFrame:
+    """Write the de-duplicated order lines as Parquet at ``path`` (registered as the external
+    catalog table ``table`` when one is named) and return the written rows."""
+    writer = dedupe_order_lines(items).write.mode("errorifexists").format("parquet")
+    if table:
+        writer.option("path", path).saveAsTable(table)
+        return items.sparkSession.table(table)
+    writer.save(path)
     return items.sparkSession.read.parquet(path)
 
 
@@ -182,7 +187,8 @@ def duplicate_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     from cartwheel.session import work_dir
     items = Retail.load(spark, folder).items
-    return write_clean_order_lines(items, work_dir(spark, "order_items_clean"))
+    path = work_dir(spark, "order_items_clean")
+    return write_clean_order_lines(items, path, "order_items_clean_" + path.rsplit("-", 1)[1])
 
 
 def retail_integrity_check_job(spark: SparkSession, folder: str) -> DataFrame:

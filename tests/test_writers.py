@@ -36,7 +36,9 @@ def test_daily_volume_report_is_saved_in_line_order(spark, scratch_dir):
 def test_clean_order_lines_are_written_once_each(spark, scratch_dir):
     folder = data_dir("odd")
     out = fresh(scratch_dir, "clean")
-    written = quality.write_clean_order_lines(Retail.load(spark, folder).items, out)
+    table = f"clean_lines_{uuid.uuid4().hex[:8]}"
+    written = quality.write_clean_order_lines(Retail.load(spark, folder).items, out, table)
+    assert spark.catalog.tableExists(table) and spark.read.parquet(out).count() == written.count()
     assert_same_rows(rows_of_spark(written), rows_of_duck(duck(folder), quality.DEDUPE_ORDER_LINES_SQL))
     assert written.count() == written.select("order_item_id").distinct().count()
 
