@@ -9,6 +9,7 @@ output stays exactly-once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -152,12 +153,16 @@ def start_messages_to_avro(spark: SparkSession, input_path: str, output: str, qu
     lines = spark.readStream.option("maxFilesPerTrigger", str(max_files)).text(input_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = avro_io.validate_json_lines(batch, avro_io.MESSAGE_SCHEMA)
-        # a replayed micro-batch rewrites its own folders
-        avro_io.write_avro(checked.where(F.col("valid")).select("record.*"), _batch_path(output, batch_id),
-                           avro_io.MESSAGE_SCHEMA, codec, mode="overwrite")
-        (checked.where(~F.col("valid")).select(F.col("line").alias("value"))
-         .write.mode("overwrite").text(_batch_path(quarantine, batch_id)))
+        # two sinks read the same micro-batch: parse it once
+        checked = avro_io.validate_json_lines(batch, avro_io.MESSAGE_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # a replayed micro-batch rewrites its own folders
+            avro_io.write_avro(checked.where(F.col("valid")).select("record.*"), _batch_path(output, batch_id),
+                               avro_io.MESSAGE_SCHEMA, codec, mode="overwrite")
+            (checked.where(~F.col("valid")).select(F.col("line").alias("value"))
+             .write.mode("overwrite").text(_batch_path(quarantine, batch_id)))
+        finally:
+            checked.unpersist()
 
     w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(w, once, interval).start()
