@@ -25,6 +25,22 @@ def _trigger(writer, once: bool, interval: str):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
 
 
+def _start(spark: SparkSession, writer, once: bool, interval: str, state_partitions: int | None) -> StreamingQuery:
+    """Start a query.  ``state_partitions`` sets the number of state-store partitions; a stream
+    fixes it in its checkpoint at the first start (size it to the state, not to one batch).  The
+    query keeps its own copy of the session settings, so the session's value is restored at once.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if state_partitions is None:
+        return _trigger(writer, once, interval).start()
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return _trigger(writer, once, interval).start()
+    finally:
+        spark.conf.set(key, before)
+
+
 # New files taken per micro-batch: large enough to keep a cluster busy, small enough to bound a
 # micro-batch after a backlog.
 MAX_FILES_PER_BATCH = 100
@@ -48,7 +64,8 @@ def _committed_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def start_order_status_counts(spark: SparkSession, orders_path: str, output: str, checkpoint: str,
                               once: bool = True, interval: str = "1 minute",
-                              max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
+                              max_files: int = MAX_FILES_PER_BATCH,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Running number of orders per status as stored (nulls one group).
 
     The counts are streaming state (one row per status); each micro-batch writes the whole, small,
@@ -61,7 +78,7 @@ def start_order_status_counts(spark: SparkSession, orders_path: str, output: str
         batch.write.mode("overwrite").parquet(_batch_path(output, batch_id))
 
     w = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(w, once, interval).start()
+    return _start(spark, w, once, interval, state_partitions)
 
 
 def read_order_status_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -87,7 +104,8 @@ def fraud_alerts(orders: DataFrame, customers: DataFrame, status: str = FRAUD_ST
 
 def start_fraud_alerts(spark: SparkSession, orders_path: str, customers: DataFrame, output: str, checkpoint: str,
                        once: bool = True, interval: str = "1 minute",
-                       max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
+                       max_files: int = MAX_FILES_PER_BATCH,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Append an alert row to a Parquet table for every flagged order as orders arrive.
 
     The customers are a static table joined to the stream; the file sink records committed files
@@ -96,7 +114,7 @@ def start_fraud_alerts(spark: SparkSession, orders_path: str, customers: DataFra
     alerts = fraud_alerts(read_stream(spark, "retail_orders", orders_path, max_files), customers)
     w = alerts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint) \
         .option("path", output)
-    return _trigger(w, once, interval).start()
+    return _start(spark, w, once, interval, state_partitions)
 
 
 def read_fraud_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -107,7 +125,8 @@ def read_fraud_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 def start_hourly_movie_ratings(spark: SparkSession, ratings_path: str, output: str, checkpoint: str,
                                max_delay: str = "31 days", once: bool = True,
-                               interval: str = "1 minute", max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
+                               interval: str = "1 minute", max_files: int = MAX_FILES_PER_BATCH,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Hourly rating count and rating sum per movie in event time.
 
     Rows later than ``max_delay`` behind the newest event time may be dropped and their hours'
@@ -127,7 +146,7 @@ def start_hourly_movie_ratings(spark: SparkSession, ratings_path: str, output: s
          .write.mode("overwrite").parquet(_batch_path(output, batch_id)))
 
     w = hourly.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(w, once, interval).start()
+    return _start(spark, w, once, interval, state_partitions)
 
 
 def latest_versions(changes: DataFrame, keys: list[str], values: list[str], order: str = "batch") -> DataFrame:
@@ -147,7 +166,8 @@ def read_hourly_movie_ratings(spark: SparkSession, output: str) -> DataFrame:
 
 def start_messages_to_avro(spark: SparkSession, input_path: str, output: str, quarantine: str, checkpoint: str,
                            codec: str = "snappy", once: bool = True, interval: str = "1 minute",
-                           max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
+                           max_files: int = MAX_FILES_PER_BATCH,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Encode arriving JSON-line files into Avro records; lines breaking the schema go unchanged to
     the quarantine folder as text.  Each micro-batch writes one Avro folder and one quarantine folder."""
     lines = spark.readStream.option("maxFilesPerTrigger", str(max_files)).text(input_path)
@@ -165,7 +185,7 @@ def start_messages_to_avro(spark: SparkSession, input_path: str, output: str, qu
             checked.unpersist()
 
     w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(w, once, interval).start()
+    return _start(spark, w, once, interval, state_partitions)
 
 
 def read_messages_avro(spark: SparkSession, output: str) -> DataFrame:
@@ -177,7 +197,8 @@ def read_messages_avro(spark: SparkSession, output: str) -> DataFrame:
 
 def start_revenue_by_day(spark: SparkSession, orders_path: str, items_path: str, output: str, checkpoint: str,
                          once: bool = True, interval: str = "1 minute",
-                         max_files: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
+                         max_files: int = MAX_FILES_PER_BATCH,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Keep a day table of revenue and orders with lines current while orders and lines arrive as
     two streams.
 
@@ -209,7 +230,7 @@ def start_revenue_by_day(spark: SparkSession, orders_path: str, items_path: str,
          .write.mode("overwrite").parquet(f"{root}/days/batch={batch_id}"))
 
     w = events.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(w, once, interval).start()
+    return _start(spark, w, once, interval, state_partitions)
 
 
 def read_revenue_by_day(spark: SparkSession, output: str) -> DataFrame:
