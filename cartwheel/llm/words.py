@@ -15,8 +15,10 @@ import numpy as np
 WINDOW = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Everything in ASCII but letters and digits.
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 
@@ -32,7 +34,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return x
 
 
-_CODE = mixed(np.uint64(0x632BE59BD9B4E019) * np.arange(1, 257, dtype=np.uint64))[_LOWER]
+_CASED = mixed(np.uint64(0x632BE59BD9B4E019) * np.arange(1, 257, dtype=np.uint64))
+_CODE = _CASED[_LOWER]
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -59,8 +62,10 @@ class Words:
 _UP, _DOWN = _powers(_BASE, WINDOW + 1), _powers(_INVERSE, WINDOW + 1)
 
 
-def split_words(texts: Iterable[str | None]) -> Words:
-    """All words of the texts; a null text has none."""
+def split_words(texts: Iterable[str | None], lower: bool = True, between: np.ndarray = SPACE) -> Words:
+    """All words of the texts; a null text has none.  ``lower=False`` tells A-Z from a-z; ``between``
+    marks the byte values that part words, which must include the newline."""
+    code = _CODE if lower else _CASED
     parts = [(t or "").encode() for t in texts]
     joined = b"\n".join(parts)
     data = np.frombuffer(joined, np.uint8)
@@ -68,19 +73,19 @@ def split_words(texts: Iterable[str | None]) -> Words:
     at = 0
     while at < len(data):
         to = min(len(data), at + WINDOW)
-        space = _SPACE[data[at:to]]
+        space = between[data[at:to]]
         if to < len(data):  # end the window at white space, so that no word is cut
             if space.any():
                 to = at + len(space) - int(space[::-1].argmax())
             else:  # a word longer than the window
-                while to < len(data) and not _SPACE[data[to]]:
+                while to < len(data) and not between[data[to]]:
                     to += 1
-            space = _SPACE[data[at:to]]
+            space = between[data[at:to]]
         up, down = (_UP, _DOWN) if to - at <= WINDOW else (_powers(_BASE, to - at + 1), _powers(_INVERSE, to - at + 1))
         edge = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).view(np.int8)))
         first, last = edge[0::2], edge[1::2]
         sums = np.zeros(to - at + 1, np.uint64)
-        np.cumsum(_CODE[data[at:to]] * up[:to - at], out=sums[1:])
+        np.cumsum(code[data[at:to]] * up[:to - at], out=sums[1:])
         hashes.append(mixed((sums[last] - sums[first]) * down[first]))
         starts.append(first + at)
         ends.append(last + at)
