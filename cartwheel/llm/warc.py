@@ -160,8 +160,9 @@ def read_bundles(index: DataFrame, folder: str) -> DataFrame:
                     places = seek_table(file)
                     for frame in rows["frame"]:
                         file.seek(places[frame][0])
-                        records = from_records(zstandard.decompress(file.read(places[frame][1])))
-                        yield pd.DataFrame(records, columns=[c.split()[0] for c in RECORD.split(", ")]).astype({"refers_to": "Int64"})
+                        records = list(from_records(zstandard.decompress(file.read(places[frame][1]))))
+                        found = pd.DataFrame(records, columns=[c.split()[0] for c in RECORD.split(", ")])
+                        yield found.assign(refers_to=pd.array([r[2] for r in records], "Int64"))
 
     return index.select("bundle", "frame").distinct().mapInPandas(read, RECORD)
 
