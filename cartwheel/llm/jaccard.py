@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.graph import components, local_roots, saved
-from cartwheel.llm.words import mixed, shingle_sets, split_words
+from cartwheel.llm.words import mixed, portions, shingle_sets, split_words
 from cartwheel.tables import read_table
 
 WIDTH, PERCENT = 5, 80
@@ -54,7 +54,7 @@ def signature(shingles: np.ndarray) -> tuple[bytes, np.ndarray]:
 
 
 def points(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in (b.iloc[rows] for b in batches for rows in portions(b["text"])):
         out = []
         for doc_id, s in zip(batch["doc_id"], shingle_sets(split_words(batch["text"]), WIDTH)):
             counts, keys = signature(s) if len(s) else (b"", [])

@@ -26,14 +26,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.graph import saved
-from cartwheel.llm.words import mixed, split_words
+from cartwheel.llm.words import mixed, portions, split_words
 from cartwheel.session import work_dir
 from cartwheel.tables import read_table
 
 #: Pairs seen less often are left to backoff; counts above ``DISCOUNTED`` are taken as they are.
-LEAST, DISCOUNTED = 3, 5
+LEAST, DISCOUNTED = 2, 5
 #: Bytes of text for each bucket, and the share of all tokens (one in so many) from which an entry is frequent.
-BUCKET_BYTES, FREQUENT = 48 << 20, 1 << 19
+BUCKET_BYTES, FREQUENT = 24 << 20, 1 << 19
+#: Characters of text that a task handles at once when it deals out n-grams; four times as many when it counts them.
+PORTION = 4 << 20
 START, END = 1, 2
 COUNTS = "size int, before long, word long, n long, n_word long"
 _ID, _STEP = np.uint64((1 << 48) - 1), np.uint64(0x9E3779B97F4A7C15)
@@ -86,8 +88,8 @@ def count_ngrams(texts: DataFrame, buckets: int) -> DataFrame:
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                ids, bounds = sequences(batch["text"])
+            for rows in portions(batch["text"], 4 * PORTION):
+                ids, bounds = sequences(batch["text"].iloc[rows])
                 here = np.delete(np.arange(1, len(ids)), bounds[1:-1] - 1)
                 _, first, n = np.unique(pair_key(ids[here - 1], ids[here]), return_index=True, return_counts=True)
                 word, before = ids[here[first]], ids[here[first] - 1]
@@ -193,9 +195,7 @@ def score_texts(docs: DataFrame, model: Model, buckets: int) -> DataFrame:
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, values, counts = frequent.value
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in (b.iloc[rows] for b in batches for rows in portions(b["text"], PORTION)):
             ids, bounds = sequences(batch["text"])
             pairs = pair_key(np.concatenate((ids[:1], ids[:-1])), ids)
             keys = np.column_stack((word_key(ids), pairs)).ravel()

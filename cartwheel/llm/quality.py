@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.labelled import TRAINING_ROWS, held_out, training_rows
-from cartwheel.llm.words import split_words
+from cartwheel.llm.words import portions, split_words
 from cartwheel.tables import read_table
 
 BUCKETS, BINS, FACTORS = 1 << 14, 10, 4
@@ -80,9 +80,11 @@ class Machine:
         return out, sums
 
     def score(self, texts: pd.Series, n_chars: pd.Series) -> np.ndarray:
-        buckets, bounds, stats = features(texts, n_chars)
-        out, _ = self.raw(buckets, bounds, *self.inputs(buckets, bounds, stats))
-        return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
+        out = [np.zeros(0)]
+        for rows in portions(texts):
+            buckets, bounds, stats = features(texts.iloc[rows], n_chars.iloc[rows])
+            out.append(self.raw(buckets, bounds, *self.inputs(buckets, bounds, stats))[0])
+        return 1 / (1 + np.exp(-np.clip(np.concatenate(out), -30, 30)))
 
 
 def train(y: np.ndarray, buckets: np.ndarray, bounds: np.ndarray, stats: np.ndarray, steps: int = 1500, batch: int = 64, rate: float = 0.02, decay: float = 1e-4) -> Machine:
@@ -127,7 +129,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Machin
     """Learn ``labels.quality`` from up to ``rows`` labelled documents."""
 
     def extract(batches):
-        for b in batches:
+        for b in (b.iloc[rows] for b in batches for rows in portions(b["text"])):
             buckets, bounds, stats = features(b["text"], b["n_chars"])
             yield pd.DataFrame({"y": b["y"], "words": [buckets[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:])], "stats": list(stats)})
 

@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.words import split_words
+from cartwheel.llm.words import portions, split_words
 from cartwheel.tables import read_table
 
 START = "▁"
@@ -72,6 +72,9 @@ def count_tokens(text: Column | str, scores: dict[str, float]) -> Column:
 
     @F.pandas_udf("bigint")
     def counts(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.concatenate([np.zeros(0, np.int64), *[of_portion(texts.iloc[rows]) for rows in portions(texts, 16 << 20)]]))
+
+    def of_portion(texts: pd.Series) -> np.ndarray:
         words = split_words(texts, lower=False)
         _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         spelled = [START + words.joined[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
@@ -79,7 +82,7 @@ def count_tokens(text: Column | str, scores: dict[str, float]) -> Column:
         of = np.zeros(len(spelled), np.int64)
         of[order] = terminal_counts([spelled[i] for i in order], scores)
         sums = np.concatenate(([0], np.cumsum(of[which])))
-        return pd.Series(sums[words.bounds[1:]] - sums[words.bounds[:-1]])
+        return sums[words.bounds[1:]] - sums[words.bounds[:-1]]
 
     return counts(text)
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.labelled import held_out, training_rows
-from cartwheel.llm.words import SIGNS, split_words
+from cartwheel.llm.words import SIGNS, portions, split_words
 from cartwheel.tables import read_table
 
 BUCKETS = 1 << 18
@@ -132,9 +132,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Lexico
     """Learn ``labels.toxic`` from up to ``rows`` labelled documents."""
 
     def extract(batches):
-        for b in batches:
-            if len(b):
-                yield pd.DataFrame({"doc_id": b["doc_id"], "y": b["y"], "words": [w.tobytes() for w in _buckets(b["text"])]})
+        for b in (b.iloc[rows] for b in batches for rows in portions(b["text"])):
+            yield pd.DataFrame({"doc_id": b["doc_id"], "y": b["y"], "words": [w.tobytes() for w in _buckets(b["text"])]})
 
     got = (training_rows(docs, labels, "toxic", rows).select("doc_id", "y", "text")
            .mapInPandas(extract, "doc_id long, y int, words binary").toPandas().sort_values(["y", "doc_id"]))
@@ -147,7 +146,7 @@ def toxicity(text: Column | str, lexicon: Lexicon) -> Column:
 
     @F.pandas_udf(RESULT)
     def scored(texts: pd.Series) -> pd.DataFrame:
-        each = [lexicon.best(b) for b in _buckets(texts)] if len(texts) else []
+        each = [lexicon.best(b) for rows in portions(texts) for b in _buckets(texts.iloc[rows])]
         return pd.DataFrame({"score": lexicon.probability([e for e, _ in each]),
                              "passages": [[{"first_word": a, "end_word": b, "score": s, "chance": c} for a, b, s, c in p] for _, p in each]})
 

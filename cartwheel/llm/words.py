@@ -7,10 +7,11 @@ tens of nanoseconds a word, so later steps can recompute the words of a text ins
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 WINDOW = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -96,6 +97,16 @@ def split_words(texts: Iterable[str | None], lower: bool = True, between: np.nda
     return Words(cat(hashes, np.uint64), np.searchsorted(start, begins), start, cat(ends, np.int64), joined)
 
 
+def portions(texts: pd.Series, chars: int = 6 << 20) -> Iterator[slice]:
+    """Row ranges of about ``chars`` characters each, to work through a batch in bounded memory."""
+    ends = np.cumsum([len(t or "") + 1 for t in texts])
+    start = 0
+    while start < len(ends):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + chars, side="right")))
+        yield slice(start, stop)
+        start = stop
+
+
 def joined_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """A hash for each run of ``n`` consecutive hashes."""
     out = np.zeros(max(0, len(hashes) - n + 1), np.uint64)
