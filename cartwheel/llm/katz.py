@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,7 +196,7 @@ def score_texts(docs: DataFrame, model: Model, buckets: int) -> DataFrame:
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, values, counts = frequent.value
-        for batch in (b.iloc[rows] for b in batches for rows in portions(b["text"], PORTION)):
+        for k, batch in enumerate(b.iloc[rows] for b in batches for rows in portions(b["text"], PORTION)):
             ids, bounds = sequences(batch["text"])
             pairs = pair_key(np.concatenate((ids[:1], ids[:-1])), ids)
             keys = np.column_stack((word_key(ids), pairs)).ravel()
@@ -209,36 +210,35 @@ def score_texts(docs: DataFrame, model: Model, buckets: int) -> DataFrame:
             order = np.argsort(bucket, kind="stable")
             keys, doc, bucket = keys[order], doc[order], bucket[order]
             doc_ids = batch["doc_id"].to_numpy(np.int64)
-            n_tokens = np.diff(bounds) - 1
-            yield pd.DataFrame({"bucket": [int(doc_ids[0] % buckets)], "docs": [doc_ids.tobytes()], "sizes": [n_tokens.astype(np.int32).tobytes()], "done": [done.tobytes()], "keys": [b""]})
-            for b, part in parts(bucket, buckets):
-                own, sizes = np.unique(doc[part], return_counts=True)
-                yield pd.DataFrame({"bucket": [b], "docs": [doc_ids[own].tobytes()], "sizes": [sizes.astype(np.int32).tobytes()], "done": [b""], "keys": [packed(keys[part])]})
+            row = {"source": (TaskContext.get().partitionId() << 32) + k, "docs": b"", "sums": b"", "keys": b""}
+            yield pd.DataFrame([row | {"bucket": int(doc_ids[0] % buckets), "docs": doc_ids.tobytes(), "sizes": (np.diff(bounds) - 1).astype(np.int32).tobytes(), "sums": done.tobytes()}])
+            yield pd.DataFrame([row | {"bucket": b, "sizes": np.bincount(doc[part], minlength=len(batch)).astype(np.int32).tobytes(), "keys": packed(keys[part])}
+                                for b, part in parts(bucket, buckets)], columns=[*row, "bucket", "sizes"])
 
     def look_up(texts: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
+        """Replace the keys of each row by their sums per text."""
         low = entries["key"].to_numpy().view(np.uint64) & _ID
         order = np.argsort(low)
         low, values, counts = np.append(low[order], _ID + np.uint64(1)), np.append(entries["value"].to_numpy()[order], 0.0), np.append(entries["n"].to_numpy()[order], 0)
-        out = []
-        for row in texts.itertuples(index=False):
-            ids, sizes = np.frombuffer(row.docs, np.int64), np.frombuffer(row.sizes, np.int32)
-            if row.done:
-                found, n_tokens = np.frombuffer(row.done).reshape(-1, 3), sizes
-            else:
-                keys = unpacked(row.keys)
+        for i, row in enumerate(texts.itertuples(index=False)):
+            if row.keys:
+                keys, sizes = unpacked(row.keys), np.frombuffer(row.sizes, np.int32)
                 at = np.searchsorted(low, keys)
                 hit = low[at] == keys
-                found = sums(np.where(hit, values[at], 0.0), np.where(hit, counts[at], 0), np.concatenate(([0], np.cumsum(sizes))))
-                n_tokens = np.zeros(len(ids), np.int64)
-            out.append(pd.DataFrame({"doc_id": ids, "n_tokens": n_tokens, **dict(zip(columns, found.T))}))
-        if not out:
-            return pd.DataFrame({"doc_id": [], "n_tokens": [], **{c: [] for c in columns}})
-        return pd.concat(out).groupby("doc_id", as_index=False).sum()
-
-    dealt = docs.select("doc_id", "text").mapInPandas(deal, "bucket int, docs binary, sizes binary, done binary, keys binary")
+                texts.at[i, "sums"] = sums(np.where(hit, values[at], 0.0), np.where(hit, counts[at], 0), np.concatenate(([0], np.cumsum(sizes)))).tobytes()
+        return texts[["source", "docs", "sizes", "sums"]]
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        """All sums of one portion of texts."""
+        head = rows[rows["docs"].str.len() > 0].iloc[0]
+        total = np.sum([np.frombuffer(x).reshape(-1, 3) for x in rows["sums"]], axis=0)
+        return pd.DataFrame({"doc_id": np.frombuffer(head["docs"], np.int64), "n_tokens": np.frombuffer(head["sizes"], np.int32).astype(np.int64), **dict(zip(columns, total.T))})
+
+    dealt = docs.select("doc_id", "text").mapInPandas(deal, "source long, docs binary, sums binary, keys binary, bucket int, sizes binary")
     rare = (model.entries.where(F.col("times") * FREQUENT < model.tokens)
             .select(F.pmod(F.shiftrightunsigned("key", 44), F.lit(buckets)).cast("int").alias("bucket"), "key", "value", "n"))
-    found = dealt.groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInPandas(look_up, "doc_id long, n_tokens long, score double, base double, known double")
+    found = dealt.groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInPandas(look_up, "source long, docs binary, sizes binary, sums binary")
+    found = found.groupBy("source").applyInPandas(add_up, "doc_id long, n_tokens long, score double, base double, known double")
     base = F.sum("base") + F.sum("n_tokens") * float(np.log10(0.5 / total))
     return found.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("known").cast("long").alias("n_known"), base.alias("base_score"),
                                        (F.sum("score") + F.sum("n_tokens") * unknown).alias("score"))
