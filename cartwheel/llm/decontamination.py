@@ -15,6 +15,8 @@ little to recognise.  Repeated items are all reported.  Everything runs in Spark
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +32,19 @@ def text_words(text: Column | str) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once for the row, not again for every element that ``use`` visits."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def shingle(words: Column, at: Column) -> Column:
     return F.xxhash64(F.slice(words, at, WIDTH))
 
 
 def shingles(words: Column, step: int = 1) -> Column:
     """Position (from 1) and hash of every ``step``-th shingle."""
-    last = F.size(words) - (WIDTH - 1)
-    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last, F.lit(step)), lambda i: F.struct(i.alias("at"), shingle(words, i).alias("hash"))))
+    last = lambda w: F.size(w) - (WIDTH - 1)
+    return once(words, lambda w: F.when(last(w) > 0, F.transform(F.sequence(F.lit(1), last(w), F.lit(step)), lambda i: F.struct(i.alias("at"), shingle(w, i).alias("hash")))))
 
 
 def simhash(hashes: Column) -> Column:
@@ -78,7 +85,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     cut = lambda words: F.transform("windows", lambda w: F.struct(w["first_word"].alias("first_word"), w["n_words"].alias("n_words"), F.coalesce(
         shingles(F.slice(words, w["first_word"], w["n_words"]))["hash"], F.array().cast("array<bigint>")).alias("hashes")))
     windows = (texts.join(hits, "doc_id").select("doc_id", "windows", text_words("text").alias("words"))
-               .select("doc_id", F.explode(cut(F.col("words"))).alias("w")).select("doc_id", "w.*").withColumn("fingerprint", simhash(F.col("hashes"))))
+               .select("doc_id", F.explode(once(F.col("words"), cut)).alias("w")).select("doc_id", "w.*").withColumn("fingerprint", simhash(F.col("hashes"))))
     keyed = lambda df: df.withColumn("b", F.explode(blocks(F.col("fingerprint"), radius))).select("*", "b.*").drop("b")
     known = keyed(items.select("item_id", "n_words", "fingerprint", F.col("hashes").alias("item_hashes"))).withColumnRenamed("fingerprint", "item_fingerprint")
     apart = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
