@@ -55,9 +55,17 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
+def _committed_paths(spark: SparkSession, root: str) -> dict[int, str]:
+    """The per-batch folders whose write was committed, by batch id; half-written ones are left out."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern) or []
+    folders = [f.getPath().getParent() for f in found]
+    return {int(f.getName().removeprefix("batch=")): f.toString() for f in folders}
+
+
 def _committed_batches(spark: SparkSession, root: str) -> DataFrame:
     """All committed per-batch folders of a ``foreachBatch`` output (the ``batch`` column kept)."""
-    return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*")
+    return spark.read.option("basePath", root).parquet(*_committed_paths(spark, root).values())
 
 
 # Orders per status -------------------------------------------------------------------------
@@ -86,9 +94,9 @@ def read_order_status_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def newest_version(spark: SparkSession, output: str) -> DataFrame:
-    """The rows of the newest ``batch=<id>`` version under ``output``."""
-    versions = _committed_batches(spark, output)
-    return versions.where(F.col("batch") == versions.agg(F.max("batch")).scalar())
+    """The rows of the newest committed ``batch=<id>`` version under ``output``; only that one is read."""
+    versions = _committed_paths(spark, output)
+    return spark.read.option("basePath", output).parquet(versions[max(versions)])
 
 
 # Fraud alerts ------------------------------------------------------------------------------
@@ -124,42 +132,31 @@ def read_fraud_alerts(spark: SparkSession, output: str) -> DataFrame:
 # Hourly movie ratings ----------------------------------------------------------------------
 
 def start_hourly_movie_ratings(spark: SparkSession, ratings_path: str, output: str, checkpoint: str,
-                               max_delay: str = "31 days", once: bool = True,
-                               interval: str = "1 minute", max_files: int = MAX_FILES_PER_BATCH,
+                               once: bool = True, interval: str = "1 minute", max_files: int = MAX_FILES_PER_BATCH,
         state_partitions: int | None = None) -> StreamingQuery:
     """Hourly rating count and rating sum per movie in event time.
 
-    Rows later than ``max_delay`` behind the newest event time may be dropped and their hours'
-    state released; within it, late rows still count in their own hour.  Every micro-batch writes
-    the hours it changed; the newest version of each hour is the result.
+    Counts and sums add up, so the stream keeps no state: each micro-batch writes those of its own
+    ratings under its id, replacing what a replay would write, and readers add the batches.  A
+    rating counts in its own hour however late it arrives.
     """
-    ratings = read_stream(spark, "ratings", ratings_path, max_files)
-    timed = (ratings.where(F.col("timestamp").isNotNull())
-             .withColumn("event_time", F.timestamp_seconds(F.col("timestamp").cast("bigint")))
-             .withWatermark("event_time", max_delay))
-    hourly = (timed.groupBy("movie_id", F.window("event_time", "1 hour").alias("hour"))
-              .agg(F.count(F.lit(1)).alias("rating_count"), F.sum(F.col("rating").cast("bigint")).alias("rating_sum")))
+    ratings = read_stream(spark, "ratings", ratings_path, max_files).where(F.col("timestamp").isNotNull())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("movie_id", F.unix_seconds(F.col("hour.start")).alias("window_start"),
-                      "rating_count", "rating_sum")
+        seconds = F.col("timestamp").cast("bigint")
+        (batch.groupBy("movie_id", (seconds - F.pmod(seconds, F.lit(3600))).alias("window_start"))
+         .agg(F.count(F.lit(1)).alias("rating_count"), F.sum(F.col("rating").cast("bigint")).alias("rating_sum"))
          .write.mode("overwrite").parquet(_batch_path(output, batch_id)))
 
-    w = hourly.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    w = ratings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(spark, w, once, interval, state_partitions)
 
 
-def latest_versions(changes: DataFrame, keys: list[str], values: list[str], order: str = "batch") -> DataFrame:
-    """The newest row of each key among versioned rows (``max_by`` on the version; no window)."""
-    newest = F.max_by(F.struct(*values), F.col(order)).alias("v")
-    return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
 def read_hourly_movie_ratings(spark: SparkSession, output: str) -> DataFrame:
-    latest = latest_versions(_committed_batches(spark, output), ["movie_id", "window_start"],
-                             ["rating_count", "rating_sum"])
-    return latest.select("movie_id", "window_start", "rating_count",
-                         (F.col("rating_sum") / F.col("rating_count")).cast("double").alias("mean_rating"))
+    hours = _committed_batches(spark, output).groupBy("movie_id", "window_start").agg(
+        F.sum("rating_count").alias("rating_count"), F.sum("rating_sum").alias("rating_sum"))
+    return hours.select("movie_id", "window_start", "rating_count",
+                        (F.col("rating_sum") / F.col("rating_count")).cast("double").alias("mean_rating"))
 
 
 # Messages to Avro --------------------------------------------------------------------------
@@ -206,10 +203,9 @@ def start_revenue_by_day(spark: SparkSession, orders_path: str, items_path: str,
     (revenue), and the first line of each order (lines deduplicated on the order id) with its
     order, which fires exactly once per order that gets a line (the order count).  A line may
     precede its order by any amount, so both sides stay in the join state.  Every micro-batch
-    writes its per-day deltas under ``deltas/batch=<id>`` and a new version of the day table
-    under ``days/batch=<id>``, the sum of all deltas so far (one row per day and batch, so the
-    table's cost is bounded by the calendar).  Both writes replace what a replay of the same
-    micro-batch would write, so a restart after a failure leaves no double count.
+    writes a new version of the day table under ``days/batch=<id>``: the newest committed version
+    before it plus its own rows, one row per day.  A replay replaces its own version, so a restart
+    after a failure leaves no double count.
     """
     orders = read_stream(spark, "retail_orders", orders_path, max_files).select(
         "order_id", order_day("order_date").alias("order_date"))
@@ -223,11 +219,14 @@ def start_revenue_by_day(spark: SparkSession, orders_path: str, items_path: str,
     root = output.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("order_date").agg(F.sum("cents").alias("cents"), F.sum("new_orders").alias("order_count"))
-         .write.mode("overwrite").parquet(f"{root}/deltas/batch={batch_id}"))
-        deltas = batch.sparkSession.read.parquet(f"{root}/deltas").where(F.col("batch") <= batch_id)
-        (deltas.groupBy("order_date").agg(F.sum("cents").alias("cents"), F.sum("order_count").alias("order_count"))
-         .write.mode("overwrite").parquet(f"{root}/days/batch={batch_id}"))
+        spark = batch.sparkSession
+        added = batch.groupBy("order_date").agg(F.sum("cents").alias("cents"), F.sum("new_orders").alias("order_count"))
+        earlier = {k: path for k, path in _committed_paths(spark, f"{root}/days").items() if k < batch_id}
+        if earlier:
+            before = spark.read.parquet(earlier[max(earlier)])
+            added = (before.unionByName(added).groupBy("order_date")
+                     .agg(F.sum("cents").alias("cents"), F.sum("order_count").alias("order_count")))
+        added.write.mode("overwrite").parquet(f"{root}/days/batch={batch_id}")
 
     w = events.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(spark, w, once, interval, state_partitions)

@@ -71,7 +71,8 @@ def test_hourly_ratings_count_late_rows_in_their_own_hour(spark, scratch_dir):
     root = fresh(scratch_dir, "ratings")
     base = 1_650_000_000
     first = [(1, 10, 4, str(base + 60 * k)) for k in range(5)] + [(2, 10, 2, None)]
-    second = [(3, 10, 5, str(base + 20 * 86400)), (4, 10, 1, str(base + 120)), (4, 11, 3, str(base + 3600 * 5))]
+    second = [(3, 10, 5, str(base + 20 * 86400)), (4, 10, 1, str(base + 120)), (4, 11, 3, str(base + 3600 * 5)),
+              (5, 12, 2, str(base - 400 * 86400))]
     for wave in (first, second):
         drop(spark, wave, "ratings", root + "/in")
         jobs.run_to_end(jobs.start_hourly_movie_ratings(spark, root + "/in", root + "/out", root + "/cp"))
@@ -79,7 +80,15 @@ def test_hourly_ratings_count_late_rows_in_their_own_hour(spark, scratch_dir):
            for r in jobs.read_hourly_movie_ratings(spark, root + "/out").collect()}
     hour = base // 3600 * 3600
     assert got == {(10, hour): (6, 21 / 6), (10, (base + 20 * 86400) // 3600 * 3600): (1, 5.0),
-                   (11, (base + 3600 * 5) // 3600 * 3600): (1, 3.0)}
+                   (11, (base + 3600 * 5) // 3600 * 3600): (1, 3.0), (12, (base - 400 * 86400) // 3600 * 3600): (1, 2.0)}
+
+
+def test_half_written_versions_are_ignored(spark, scratch_dir):
+    root = fresh(scratch_dir, "versions")
+    spark.createDataFrame([("CLOSED", 3)], "order_status string, order_count long").write.parquet(f"{root}/batch=0")
+    spark.createDataFrame([("CLOSED", 1)], "order_status string, order_count long").write.parquet(f"{root}/batch=1")
+    os.remove(f"{root}/batch=1/_SUCCESS")
+    assert [tuple(r) for r in jobs.read_order_status_counts(spark, root).collect()] == [("CLOSED", 3)]
 
 
 def test_messages_stream_to_avro_with_quarantine(spark, scratch_dir):
