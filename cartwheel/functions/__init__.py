@@ -2,9 +2,7 @@
 
 from cartwheel.functions.columns import (
     epoch_day,
-    exact_sum,
     money_from_cents,
-    money_text,
     order_day,
     order_month,
     ratio,
@@ -17,9 +15,7 @@ from cartwheel.functions.columns import (
 
 __all__ = [
     "epoch_day",
-    "exact_sum",
     "money_from_cents",
-    "money_text",
     "order_day",
     "order_month",
     "ratio",

@@ -44,14 +44,9 @@ def money_from_cents(c: str | Column) -> Column:
 
 
 def sum_cents(c: str | Column) -> Column:
-    """Exact sum of money as cents.  A 64-bit sum keeps the aggregation buffer a primitive long
-    (a decimal(28,2) buffer is an object per group); an overflow fails the query, it never wraps."""
-    return F.sum(to_cents(c))
-
-
-def exact_sum(c: str | Column) -> Column:
-    """Exact sum of money with two decimals, typed ``decimal(28,2)``; never a floating-point sum."""
-    return money_from_cents(sum_cents(c))
+    """Exact sum of money as cents, typed ``decimal(30,0)``: a dozen of the largest amounts would
+    already leave the 64-bit range."""
+    return F.sum(to_cents(c).cast("decimal(20,0)"))
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:
@@ -69,11 +64,6 @@ def text_epoch_seconds(c: str | Column = "timestamp") -> Column:
     return _col(c).cast("bigint")
 
 
-def money_text(c: str | Column) -> Column:
-    """Money rendered with exactly two decimals (``59.99``, ``0.00``)."""
-    return _col(c).cast("decimal(38,2)").cast("string")
-
-
 def split_keep_empty(c: str | Column, sep: str) -> Column:
     """Split on a literal separator, keeping empty and trailing empty fields."""
     return F.split(_col(c), re.escape(sep), -1)

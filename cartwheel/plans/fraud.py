@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import money_from_cents, ratio
+from cartwheel.functions.columns import money_from_cents, ratio, sum_cents
 from cartwheel.operators.ranking import top_k
-from cartwheel.plans.common import order_totals
 from cartwheel.tables import Retail
 
 FRAUD_STATUS = "SUSPECTED_FRAUD"
@@ -40,16 +39,15 @@ def fraud_top_customers(orders: DataFrame, items: DataFrame, customers: DataFram
                         status: str = FRAUD_STATUS, k: int = 5) -> DataFrame:
     """Customers ranked by spend on flagged orders: total and the number of lines (not units).
 
-    The buyer is the order's customer, never a field of the line.  Lines are first summed per
-    order (partial aggregation on every task, so one order holding a third of the lines still
-    arrives as one row per task), then joined with the flagged orders; the status filter reaches
-    the orders scan.
+    The buyer is the order's customer, never a field of the line.  Lines meet the flagged orders
+    before they are summed, so only the few flagged ones are; the status filter reaches the orders scan.
     """
     flagged = orders.where(F.col("order_status") == F.lit(status)).select("order_id", "order_customer_id")
-    per_customer = (order_totals(items).join(flagged, "order_id")
+    lines = items.select(F.col("order_item_order_id").alias("order_id"), "order_item_subtotal")
+    per_customer = (lines.join(flagged, "order_id")
                     .groupBy(F.col("order_customer_id").alias("customer_id"))
-                    .agg(money_from_cents(F.sum("order_cents")).alias("total"),
-                         F.sum("line_count").alias("line_count")))
+                    .agg(money_from_cents(sum_cents("order_item_subtotal")).alias("total"),
+                         F.count(F.lit(1)).alias("line_count")))
     named = per_customer.join(customers.select("customer_id", "customer_fname", "customer_lname"), "customer_id")
     return top_k(named.select("customer_id", "customer_fname", "customer_lname", "total", "line_count"),
                  k, [F.col("total").desc(), "customer_id"])

@@ -7,6 +7,8 @@ their intermediate tables to the shared checkpoint folder to cut the lineage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -37,12 +39,11 @@ def fit_rating_biases(train: DataFrame, iterations: int = 2, user_reg: float = 5
     Each half-step is one join of the training rows with the other side's offsets and one
     aggregation; the offset tables are checkpointed so the lineage stays one step deep.
     """
-    mean = train.agg(F.avg(F.col("rating").cast("double"))).scalar()
+    mean = train.agg(F.avg(F.col("rating").cast("double"))).first()[0] or 0.0
     rows = train.select("user_id", "movie_id", F.col("rating").cast("double").alias("r"))
-    user_bias = rows.select("user_id").distinct().withColumn("bu", F.lit(0.0))
-    movie_bias = None
+    user_bias = None
     for _ in range(iterations):
-        movie_bias = (rows.join(user_bias, "user_id")
+        movie_bias = ((rows.join(user_bias, "user_id") if user_bias else rows.withColumn("bu", F.lit(0.0)))
                       .groupBy("movie_id")
                       .agg((F.sum(F.col("r") - mean - F.col("bu")) / (F.count(F.lit(1)) + movie_reg)).alias("bm"))
                       .checkpoint())
@@ -131,28 +132,36 @@ def fraud_order_classifier(orders: DataFrame, items: DataFrame, customers: DataF
 
 # Movie recommendations -----------------------------------------------------------------------
 
+def numbered(rows: DataFrame, name: str, number: str, buckets: int = 1024) -> DataFrame:
+    """The distinct non-null values of column ``name``, each with an integer ``number`` of its own.  Values
+    are numbered within hash buckets, so the largest number stays near their count."""
+    kinds = rows.select(name).where(F.col(name).isNotNull()).distinct().withColumn("bucket", F.pmod(F.xxhash64(name), F.lit(buckets)))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(name)) - 1
+    return kinds.select(name, (place * buckets + F.col("bucket")).cast("int").alias(number))
+
+
 def movie_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10, rank: int = 12,
-                          max_iter: int = 10, reg: float = 0.1, light_raters: int = 50) -> DataFrame:
+                          max_iter: int = 10, reg: float = 0.1) -> DataFrame:
     """Ten movies each user has not rated, ranked by a matrix-factorisation model (ALS) learned
     from all ratings (a user's repeated ratings of a movie are averaged).
 
-    To leave k unrated movies after removing rated ones, users are asked for k + (movies they
-    rated) candidates: users with at most ``light_raters`` rated movies in one pass with
-    k + light_raters, the heavier raters in a second pass sized by the heaviest of them.
+    To leave k unrated movies after removing rated ones, a user gets k more candidates than the next
+    power of two (32 at least) of their rated movies, with one pass for each such size.  The model takes
+    32-bit ids only, so users and movies are numbered first.
     """
-    pairs = ratings.groupBy("user_id", "movie_id").agg(F.avg(F.col("rating").cast("double")).alias("rating"))
-    model = ALS(userCol="user_id", itemCol="movie_id", ratingCol="rating", rank=rank, maxIter=max_iter,
+    means = ratings.groupBy("user_id", "movie_id").agg(F.avg(F.col("rating").cast("double")).alias("rating"))
+    users, items = numbered(ratings, "user_id", "user").checkpoint(), numbered(ratings, "movie_id", "item").checkpoint()
+    pairs = means.join(users, "user_id").join(items, "movie_id").select("user", "item", "rating").checkpoint()
+    model = ALS(userCol="user", itemCol="item", ratingCol="rating", rank=rank, maxIter=max_iter,
                 regParam=reg, coldStartStrategy="drop", seed=7).fit(pairs)
-    rated = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("rated"))
-    light = rated.where(F.col("rated") <= light_raters).select("user_id")
-    heavy = rated.where(F.col("rated") > light_raters)
-    candidates = model.recommendForUserSubset(light, k + light_raters)
-    most = heavy.agg(F.max("rated")).first()[0]
-    if most is not None:
-        candidates = candidates.unionByName(model.recommendForUserSubset(heavy.select("user_id"), k + int(most)))
-    flat = candidates.select("user_id", F.posexplode("recommendations").alias("pos", "rec")).select(
-        "user_id", F.col("rec.movie_id").alias("movie_id"), F.col("rec.rating").cast("double").alias("score"), "pos")
-    unrated = flat.join(pairs.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    power = F.ceil(F.log2(F.greatest(F.count(F.lit(1)), F.lit(32)))).cast("int")
+    sized = pairs.groupBy("user").agg(power.alias("power")).checkpoint()
+    passes = [model.recommendForUserSubset(sized.where(F.col("power") == p).select("user"), k + 2 ** p)
+              for (p,) in sized.select("power").distinct().collect()]  # at most 27 sizes
+    flat = (reduce(DataFrame.unionByName, passes).select("user", F.explode("recommendations").alias("rec"))
+            .select("user", "rec.item", F.col("rec.rating").cast("double").alias("score")))
+    unrated = (flat.join(pairs.select("user", "item"), ["user", "item"], "left_anti")
+               .join(users, "user").join(items, "item").select("user_id", "movie_id", "score"))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "movie_id")
     best = unrated.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return (best.join(movies.select("movie_id", "title"), "movie_id", "left")
@@ -171,12 +180,14 @@ def customer_segments(customers: DataFrame, orders: DataFrame, items: DataFrame,
     per_order = order_totals(items).join(orders.select("order_id", "order_customer_id"), "order_id")
     per_customer = (per_order.groupBy(F.col("order_customer_id").alias("customer_id"))
                     .agg(F.count(F.lit(1)).alias("order_count"),
-                         money_from_cents(F.sum("order_cents")).alias("total_spend")))
+                         money_from_cents(F.sum("order_cents")).alias("total_spend"))
+                    .checkpoint())
     buyers = (customers.select("customer_id").join(per_customer, "customer_id")
               .withColumn("average_order_value", (F.col("total_spend") / F.col("order_count")).cast("double"))
               .withColumn("f_orders", F.log1p(F.col("order_count").cast("double")))
               .withColumn("f_spend", F.log1p(F.col("total_spend").cast("double")))
               .withColumn("f_value", F.log1p(F.col("average_order_value"))))
+    buyers = buyers.checkpoint()  # read by every step of the fit
     model = Pipeline(stages=[
         VectorAssembler(inputCols=["f_orders", "f_spend", "f_value"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -186,7 +197,7 @@ def customer_segments(customers: DataFrame, orders: DataFrame, items: DataFrame,
     order_of = (clustered.groupBy("cluster").agg(F.avg("f_spend").alias("m"))
                 .withColumn("spend_rank", F.row_number().over(Window.orderBy("m")) - 1))
     names = F.element_at(F.array(*[F.lit(n) for n in SEGMENT_NAMES]), F.least(F.col("spend_rank") + 1, F.lit(len(SEGMENT_NAMES))))
-    named = clustered.join(order_of, "cluster").select(
+    named = clustered.join(F.broadcast(order_of), "cluster").select(
         "customer_id", "order_count", "total_spend", "average_order_value", names.alias("segment"))
     idle = (customers.select("customer_id").join(per_customer, "customer_id", "left_anti")
             .select("customer_id", F.lit(0).cast("bigint").alias("order_count"),

@@ -46,7 +46,7 @@ def average_item_cost_per_order(items: DataFrame, k: int | None = 20) -> DataFra
     Ranking uses the exact decimal quotient sum/count; the reported average is a double.
     """
     per_order = order_totals(items)
-    exact_mean = F.col("order_total") / F.col("line_count").cast("decimal(20,0)")
+    exact_mean = F.col("order_cents").cast("decimal(20,0)") / F.col("line_count").cast("decimal(20,0)")  # to 18 decimals
     ranked = per_order.select("order_id", exact_mean.alias("_mean"),
                               ratio("order_total", "line_count").alias("average"))
     return top_k(ranked, k, [F.col("_mean").desc(), "order_id"]).select("order_id", "average")
@@ -386,13 +386,15 @@ def late_entered_orders(orders: DataFrame) -> DataFrame:
       day; a late order falls in exactly one interval.  The lookup is an equi-join on a coarse id
       bucket (intervals are listed under every bucket they touch, about two rows per day) followed
       by the interval test, so it never compares an order with every day.
+
+    Both per-day tables are broadcast, since the calendar bounds them; the orders are not shuffled.
     """
     days = orders.select("order_id", order_day("order_date").alias("order_date"))
     first = days.groupBy("order_date").agg(F.min("order_id").alias("first_id"))
 
     later = Window.orderBy(F.col("order_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     later_first = first.select("order_date", F.min("first_id").over(later).alias("later_first_id"))
-    late = (days.join(later_first, "order_date")
+    late = (days.join(F.broadcast(later_first), "order_date")
             .where(F.col("order_id") > F.col("later_first_id"))
             .select("order_id", "order_date"))
 
@@ -411,7 +413,7 @@ def late_entered_orders(orders: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.floor(F.col("lo") / width),
                              F.floor(F.coalesce(F.col("hi"), F.col("lo")) / width))).alias("bucket"))
     probe = late.withColumn("bucket", F.least(F.floor(F.col("order_id") / width), last_bucket))
-    return (probe.join(buckets, "bucket")
+    return (probe.join(F.broadcast(buckets), "bucket")
             .where((F.col("order_id") > F.col("lo")) & (F.col("hi").isNull() | (F.col("order_id") <= F.col("hi"))))
             .select("order_id", "order_date", "latest_earlier_date"))
 
@@ -524,7 +526,7 @@ def discounted_order_lines(items: DataFrame) -> DataFrame:
     return (items.groupBy(F.col("order_item_product_id").alias("product_id"))
             .agg(F.count(F.lit(1)).alias("line_count"),
                  F.count_if(cents != 0).alias("discounted_lines"),
-                 money_from_cents(F.sum(cents)).alias("discount")))
+                 money_from_cents(F.sum(cents.cast("decimal(20,0)"))).alias("discount")))
 
 
 DISCOUNTED_ORDER_LINES_SQL = """
@@ -615,15 +617,15 @@ def lapsed_customers(customers: DataFrame, orders: DataFrame, items: DataFrame,
     order day with lines in the data, with that last day, the gap, their orders with lines and
     their spend: a win-back mailing list.
 
-    The latest day is a scalar subquery; per-customer figures come from one aggregate over the
-    orders that have lines.
+    Per-customer figures come from one aggregate over the orders that have lines; they are kept in
+    the checkpoint folder, and the latest day is the maximum of theirs.
     """
-    matched = matched_orders(orders, items)
-    latest = matched.agg(F.max("order_date")).scalar()
-    per_customer = (matched.groupBy(F.col("order_customer_id").alias("customer_id"))
+    per_customer = (matched_orders(orders, items).groupBy(F.col("order_customer_id").alias("customer_id"))
                     .agg(F.max("order_date").alias("last_order_date"),
                          F.count(F.lit(1)).alias("order_count"),
-                         money_from_cents(F.sum("order_cents")).alias("total_spend")))
+                         money_from_cents(F.sum("order_cents")).alias("total_spend"))
+                    .checkpoint())
+    latest = per_customer.agg(F.max("last_order_date")).scalar()
     gap = F.datediff(latest, F.col("last_order_date"))
     return (per_customer.join(customers.select("customer_id"), "customer_id", "left_semi")
             .where(gap > days)

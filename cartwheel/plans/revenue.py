@@ -397,16 +397,18 @@ def department_mix_by_state(orders: DataFrame, items: DataFrame, customers: Data
     """Each customer state's revenue split across departments (matched lines of known customers
     and fully linked products), as amounts and as the share of the state's revenue.
 
-    Lines meet orders once (on the order id), are summed per (customer, product), then per
-    (state, department); the state totals come from a window over at most one row per department.
+    Orders take their customer's state first, so lines are shuffled once, on the order id, and summed
+    per (state, product), then per (state, department); the state totals come from a window over at
+    most one row per department.
     """
+    states = (orders.select("order_id", F.col("order_customer_id").alias("customer_id"))
+              .join(customers.select("customer_id", "customer_state"), "customer_id").select("order_id", "customer_state"))
     lines = (items.select(F.col("order_item_order_id").alias("order_id"),
                           F.col("order_item_product_id").alias("product_id"), "order_item_subtotal")
-             .join(orders.select("order_id", F.col("order_customer_id").alias("customer_id")), "order_id")
-             .groupBy("customer_id", "product_id")
+             .join(states, "order_id")
+             .groupBy("customer_state", "product_id")
              .agg(sum_cents("order_item_subtotal").alias("cents")))
-    per_cell = (lines.join(customers.select("customer_id", "customer_state"), "customer_id")
-                .join(product_departments(products, categories, departments), "product_id")
+    per_cell = (lines.join(product_departments(products, categories, departments), "product_id")
                 .groupBy("customer_state", "department_id", "department_name")
                 .agg(F.sum("cents").alias("cents")))
     state_total = F.sum("cents").over(Window.partitionBy("customer_state"))

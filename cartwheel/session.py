@@ -30,10 +30,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 ** 2, minimum: int = 8) -> int:
-    """A starting number of shuffle partitions for ``input_bytes`` of input: about one partition
-    per ``target_bytes`` (100 TB gives about 800,000; adaptive execution coalesces the small ones)."""
-    return max(minimum, -(-input_bytes // target_bytes))
+def shuffle_partitions_for(shuffled_bytes: int, target_bytes: int = 256 * 1024 ** 2, minimum: int = 8,
+                           maximum: int = 50_000) -> int:
+    """A starting number of shuffle partitions for the bytes that the largest shuffle moves (after
+    column pruning and partial sums, not the input): one per ``target_bytes``.  Spark's driver tracks
+    every partition for every map task, so beyond ``maximum`` the partitions grow instead."""
+    return min(maximum, max(minimum, -(-shuffled_bytes // target_bytes)))
 
 
 def build_session(master: str = "local[*]", app_name: str = "cartwheel",
@@ -41,7 +43,7 @@ def build_session(master: str = "local[*]", app_name: str = "cartwheel",
     """Create or fetch a session with the recommended settings.
 
     On a cluster leave ``master`` to the launcher and size ``shuffle_partitions`` so that one
-    partition holds about 128 MB of shuffled data; adaptive execution coalesces small ones.
+    partition holds about 256 MB of shuffled data (see ``shuffle_partitions_for``); adaptive execution coalesces small ones.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -11,15 +11,20 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.sources.files import write_small_text
+
 # The header reader runs on the executors; ship this module's code with the task instead of
 # requiring the package to be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Spark's names of object stores, and those of the library that opens the headers.
+SCHEMES = {"s3a": "s3", "s3n": "s3"}
 MAGIC = b"Obj\x01"
 
 AUDIT_SCHEMA = ("file string, codec string, record_name string, record_namespace string, field_name string, "
@@ -94,9 +99,12 @@ def header_rows(path: str, meta: dict[str, bytes]) -> list[tuple]:
 
 
 def _open(path: str):
+    """Open a file by the path that Spark lists, which is not escaped."""
     from pyarrow import fs
-    uri = "file://" + path[len("file:"):] if path.startswith("file:/") and not path.startswith("file://") else path
-    filesystem, inner = fs.FileSystem.from_uri(uri)
+    scheme, rest = path.split(":", 1)
+    if scheme == "file":
+        return fs.LocalFileSystem().open_input_stream("/" + rest.lstrip("/"))
+    filesystem, inner = fs.FileSystem.from_uri(f"{SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
     return filesystem.open_input_stream(inner)
 
 
@@ -117,3 +125,11 @@ def avro_schema_audit(spark: SparkSession, folder: str, pattern: str = "*.avro")
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder).select("path"))
     return files.mapInPandas(_audit, AUDIT_SCHEMA)
+
+
+def save_embedded_schema(spark: SparkSession, avro_file: str, schema_path: str) -> None:
+    """Write the schema in the header of one Avro file (a URI or an absolute path) as a schema file, with
+    its names, types and docs, to encode other data or declare tables by."""
+    with _open(avro_file if ":" in avro_file else f"file:{avro_file}") as stream:
+        schema = json.loads(read_header(stream)["avro.schema"].decode("utf-8"))
+    write_small_text(spark, schema_path, json.dumps(schema, indent=2))

@@ -220,7 +220,7 @@ def start_revenue_by_day(spark: SparkSession, orders_path: str, items_path: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        added = batch.groupBy("order_date").agg(F.sum("cents").alias("cents"), F.sum("new_orders").alias("order_count"))
+        added = batch.groupBy("order_date").agg(F.sum(F.col("cents").cast("decimal(38,0)")).alias("cents"), F.sum("new_orders").alias("order_count"))
         earlier = {k: path for k, path in _committed_paths(spark, f"{root}/days").items() if k < batch_id}
         if earlier:
             before = spark.read.parquet(earlier[max(earlier)])

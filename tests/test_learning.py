@@ -53,3 +53,14 @@ def test_segments_cover_every_customer_once(spark):
     assert out.count() == t.customers.count() == out.select("customer_id").distinct().count()
     names = {r.segment for r in out.select("segment").distinct().collect()}
     assert names <= set(learning.SEGMENT_NAMES) | {"no purchases"} and len(names) >= 4
+
+
+def test_recommendations_take_ids_beyond_32_bits_and_heavy_raters(spark):
+    from cartwheel.plans.learning import movie_recommendations
+    big = 1 << 40
+    ratings = spark.createDataFrame([(big + u, big + m, 1 + (u * m) % 5, "1") for u in range(20) for m in range(60) if u == 0 and m < 45 or (u + m) % 4 == 0],
+                                    "user_id long, movie_id long, rating int, timestamp string")
+    movies = ratings.selectExpr("movie_id", "'t' AS title").distinct()
+    got = movie_recommendations(ratings, movies, k=5).select("user_id", "movie_id").collect()
+    assert len(got) == 100 and min(r.user_id for r in got) == big
+    assert not {tuple(r) for r in got} & {(r.user_id, r.movie_id) for r in ratings.collect()}

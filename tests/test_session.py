@@ -5,10 +5,10 @@ from __future__ import annotations
 from cartwheel.session import checkpoint_root, shuffle_partitions_for, work_dir
 
 
-def test_shuffle_partitions_follow_input_size():
+def test_shuffle_partitions_follow_shuffled_size():
     assert shuffle_partitions_for(0) == 8
-    assert shuffle_partitions_for(128 * 1024 ** 2 * 100) == 100
-    assert shuffle_partitions_for(100 * 1024 ** 4) == 819_200
+    assert shuffle_partitions_for(256 * 1024 ** 2 * 100) == 100
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 50_000
 
 
 def test_work_folders_are_new_and_under_the_checkpoint_folder(spark):

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.plans import fraud, messages, movies, orders, quality, revenue, tokens
@@ -224,3 +225,16 @@ def test_command_line_runner_writes_a_job_result(spark, scratch_dir):
             else:
                 spark.conf.set(key, value)
     assert spark.read.parquet(out).count() == orders.order_count_by_status_job(spark, data_dir("sf0.001")).count()
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_sums_of_the_largest_amounts_stay_exact(spark, ansi):
+    from cartwheel.plans.orders import average_order_value
+    largest = Decimal(10) ** (SCHEMAS["order_items"]["order_item_subtotal"].dataType.precision - 2) - Decimal("0.01")
+    items = spark.createDataFrame([(i, 1, 1, 1, largest, largest) for i in range(12)], SCHEMAS["order_items"])
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        assert average_order_value(items).first()["revenue"] == 12 * largest
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
