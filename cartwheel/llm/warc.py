@@ -31,6 +31,8 @@ from cartwheel.session import work_dir
 from cartwheel.tables import read_table
 
 FRAME_BYTES, BUNDLE_BYTES = 1 << 20, 1 << 30
+#: Content that one reading task takes.
+TASK_BYTES = 1 << 27
 INDEX = "page_id long, bundle string, frame int, record_offset long, record_length long"
 RECORD = "page_id long, record_type string, refers_to long, url string, payload_digest string, payload_bytes long, payload binary"
 #: Of the seekable format: the skippable frame's and the seek table's magic numbers.
@@ -164,7 +166,10 @@ def read_bundles(index: DataFrame, folder: str) -> DataFrame:
                         found = pd.DataFrame(records, columns=[c.split()[0] for c in RECORD.split(", ")])
                         yield found.assign(refers_to=pd.array([r[2] for r in records], "Int64"))
 
-    return index.select("bundle", "frame").distinct().mapInPandas(read, RECORD)
+    frames = index.select("bundle", "frame").distinct()
+    # a frame's row is tiny and its content is not, so tasks are dealt by content
+    tasks = frames.count() * FRAME_BYTES // TASK_BYTES + index.sparkSession.sparkContext.defaultParallelism
+    return frames.repartition(tasks, "bundle", "frame").mapInPandas(read, RECORD)
 
 
 def archive_pages_job(spark: SparkSession, folder: str) -> DataFrame:
