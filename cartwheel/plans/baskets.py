@@ -62,23 +62,36 @@ SELECT items, support FROM f1 UNION ALL SELECT items, support FROM f2 UNION ALL
 """
 
 
+#: Products among which the least count of a top pair is looked for.
+COMMON_PRODUCTS = 64
+
+
+def product_pairs(b: DataFrame) -> DataFrame:
+    """In how many baskets each pair of products is found together."""
+    return (b.select("order_id", F.col("product_id").alias("product_a"))
+            .join(b.select("order_id", F.col("product_id").alias("product_b")), "order_id")
+            .where(F.col("product_a") < F.col("product_b"))
+            .groupBy("product_a", "product_b")
+            .agg(F.count(F.lit(1)).alias("together")))
+
+
 def product_pair_affinity(items: DataFrame, k: int = 100) -> DataFrame:
     """The k product pairs found together in the most baskets, with their lift.
 
-    ``lift = together * B / (count(a) * count(b))``.  Pairs come from a self-join of the distinct
-    basket items on the order id with product_a < product_b, so a basket yields one row per pair of
-    its distinct products; the pair counts aggregate partially before the shuffle, and the top k is
-    taken without a global sort.  B and the per-product basket counts are joined in after the top k,
-    so only k rows meet them.
+    ``lift = together * B / (count(a) * count(b))``.  A pair is found in no more baskets than either
+    of its products.  So the pairs of the few most common products are counted first, and products in
+    fewer baskets than the k-th of these pairs are left out before all others are paired; with
+    fewer than k such pairs, none is left out.  The pair counts aggregate partially before the
+    shuffle, and only the top k rows meet B and the counts of their products.
     """
     b = basket_items(items)
-    pairs = (b.select("order_id", F.col("product_id").alias("product_a"))
-             .join(b.select("order_id", F.col("product_id").alias("product_b")), "order_id")
-             .where(F.col("product_a") < F.col("product_b"))
-             .groupBy("product_a", "product_b")
-             .agg(F.count(F.lit(1)).alias("together")))
-    best = top_k(pairs, k, [F.col("together").desc(), "product_a", "product_b"])
+    order = [F.col("together").desc(), "product_a", "product_b"]
     counts = b.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    common = top_k(counts, COMMON_PRODUCTS, [F.col("n").desc(), "product_id"]).select("product_id")
+    least = (top_k(product_pairs(b.join(F.broadcast(common), "product_id", "left_semi")), k, order)
+             .agg(F.when(F.count(F.lit(1)) == k, F.min("together")).otherwise(0)).scalar())
+    frequent = counts.where(F.col("n") >= least).select("product_id")
+    best = top_k(product_pairs(b.join(frequent, "product_id", "left_semi")), k, order)
     total = b.agg(F.count_distinct("order_id")).scalar()
     scored = (best.join(counts.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a")), "product_a")
               .join(counts.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b")), "product_b"))

@@ -77,12 +77,14 @@ def test_frequent_itemsets_against_brute_force(spark):
         assert got == want
 
 
-def test_pair_affinity_against_brute_force(spark):
+def test_pair_affinity_against_brute_force(spark, monkeypatch):
     items, bask = small_items(spark)
     together = Counter(p for b in bask.values() for p in itertools.combinations(sorted(b), 2))
     count = Counter(p for b in bask.values() for p in b)
-    want = sorted(together.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
-    got = baskets.product_pair_affinity(items, k=3).collect()
-    assert sorted(((r.product_a, r.product_b), r.together) for r in got) == sorted(want)
-    for r in got:
-        assert math.isclose(r.lift, r.together * len(bask) / (count[r.product_a] * count[r.product_b]))
+    for k, common in ((3, 64), (3, 3), (1000, 64)):  # few common products leave too few pairs to prune by
+        monkeypatch.setattr(baskets, "COMMON_PRODUCTS", common)
+        want = sorted(together.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+        got = baskets.product_pair_affinity(items, k=k).collect()
+        assert sorted(((r.product_a, r.product_b), r.together) for r in got) == sorted(want)
+        for r in got:
+            assert math.isclose(r.lift, r.together * len(bask) / (count[r.product_a] * count[r.product_b]))
