@@ -76,7 +76,8 @@ def tree_pairs(n: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndar
     for i in range(len(n)):
         near = (n[starts] * percent <= n[i] * 100) & (starts <= i)  # partners no larger than the point itself
         leaves = np.flatnonzero(near)
-        leaves = leaves[np.minimum(counts[i], corner[leaves]).sum(1, dtype=np.int64) >= needed(n[i], n[starts[leaves]], percent)]
+        bound = np.minimum(counts[i], corner[leaves]).sum(1, dtype=np.int64)
+        leaves = leaves[(bound >= needed(n[i], n[starts[leaves]], percent)) | (counts[i, 0] == 255) & (corner[leaves, 0] == 255)]
         j = (starts[leaves][:, None] + np.arange(LEAF)).ravel()
         j = j[j < i]
         j = j[allowed(n, counts, np.full(len(j), i), j, percent)]

@@ -72,3 +72,11 @@ def test_tree_skips_no_allowed_pair():
     i, j = np.tril_indices(200, -1)
     near = jaccard.allowed(n, counts, i, j, 80) & (n[j] * 100 >= 80 * n[i])
     assert set(zip(*jaccard.tree_pairs(n, counts, 80))) >= set(zip(i[near], j[near]))
+
+
+def test_links_many_versions_of_a_very_long_text(spark):
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(10 ** 6)}" for _ in range(19000)]
+    rows = [(i, " ".join(base[:900 * i] + [f"v{i}"] + base[900 * i:])) for i in range(20)]
+    got = jaccard.near_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 0 for i in range(20)}
