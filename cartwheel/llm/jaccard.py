@@ -12,7 +12,7 @@ Tasks return which documents hang together and never list all pairs of a group.
 
 Words are runs without ASCII white space, A-Z in lower case.  A document with fewer than five words is
 one shingle; null and blank texts have none and link with nothing.  Every row is kept, and rows that
-repeat an id count as one document.
+repeat an id count as one document.  Rows without an id are told apart by their texts.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.graph import components, local_roots, saved
@@ -53,13 +53,19 @@ def signature(shingles: np.ndarray) -> tuple[bytes, np.ndarray]:
     return counts.astype(np.uint8).tobytes(), keys.view(np.int64)
 
 
+def document_id() -> Column:
+    """``doc_id``, or where it is null a number made from the text, above 2^62 so that usual ids come first."""
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce("doc_id", made)
+
+
 def points(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in (b.iloc[rows] for b in batches for rows in portions(b["text"])):
         out = []
-        for doc_id, s in zip(batch["doc_id"], shingle_sets(split_words(batch["text"]), WIDTH)):
+        for doc_id, named, s in zip(batch["doc_id"], batch["named"], shingle_sets(split_words(batch["text"]), WIDTH)):
             counts, keys = signature(s) if len(s) else (b"", [])
-            out.append((doc_id, len(s), int(mixed(s).sum().view(np.int64)), int(mixed(~s).sum().view(np.int64)), counts, keys))
-        yield pd.DataFrame(out, columns=["doc_id", "n", "k1", "k2", "counts", "keys"])
+            out.append((doc_id, named, len(s), int(mixed(s).sum().view(np.int64)), int(mixed(~s).sum().view(np.int64)), counts, keys))
+        yield pd.DataFrame(out, columns=["doc_id", "named", "n", "k1", "k2", "counts", "keys"])
 
 
 def needed(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
@@ -154,9 +160,9 @@ def set_links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndar
 
 
 def near_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """For each document ``n_shingles`` and ``component_id``, the smallest id that links reach."""
-    texts = docs.select("doc_id", "text")
-    every = saved(texts.mapInPandas(points, "doc_id long, n int, k1 long, k2 long, counts binary, keys array<long>"), "shingle-points")
+    """For each document ``n_shingles`` and ``component_id``, the smallest ``document_id`` that links reach."""
+    texts = docs.select(document_id().alias("doc_id"), F.col("doc_id").isNotNull().alias("named"), "text")
+    every = saved(texts.mapInPandas(points, "doc_id long, named boolean, n int, k1 long, k2 long, counts binary, keys array<long>"), "shingle-points")
     kinds = saved(every.where("n > 0").groupBy("k1", "k2", "n").agg(F.min(F.struct("doc_id", "counts", "keys")).alias("m"))
                   .select("k1", "k2", "n", F.col("m.doc_id").alias("id"), "m.counts", "m.keys"), "shingle-sets")
     keyed = kinds.select(F.explode("keys").alias("key"), "id", "n", "counts").repartition("key").sortWithinPartitions("key", "n", "id")
@@ -165,7 +171,7 @@ def near_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sized = maybe.join(kinds.select("id", "n"), "id")
     parts = sized.groupBy("candidate").agg(F.ceil(F.sum("n") / PART).cast("int").alias("parts"))
     dealt = (sized.join(parts, "candidate").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-             .join(texts.withColumnRenamed("doc_id", "id"), "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .join(texts.select(F.col("doc_id").alias("id"), "text"), "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("candidate", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "id", "text"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -176,8 +182,8 @@ def near_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     whole = components(dealt.groupBy("candidate", "one", "two").applyInPandas(compare, "a long, b long"))
     named = kinds.select("k1", "k2", "n", "id").join(whole, "id", "left").select("k1", "k2", "n", F.coalesce("component", "id").alias("component_id"))
-    return (every.select("doc_id", "n", "k1", "k2").join(named, ["k1", "k2", "n"], "left")
-            .select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+    return (every.select("doc_id", "named", "n", "k1", "k2").join(named, ["k1", "k2", "n"], "left")
+            .select(F.when(F.col("named"), F.col("doc_id")).alias("doc_id"), F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def near_documents_job(spark: SparkSession, folder: str) -> DataFrame:

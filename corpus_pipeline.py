@@ -9,6 +9,7 @@ stages can be left out or run on their own; no stage changes a text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.llm import bpe, decontamination, jaccard, quality, toxicity
 from cartwheel.llm.graph import saved
@@ -28,9 +29,11 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of the smallest id in each group of near duplicates."""
-    kept = jaccard.near_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document of the smallest id in each group of near duplicates.  Documents without an id
+    take part under one made from their text."""
+    named = docs.withColumn("doc_id", jaccard.document_id())
+    kept = jaccard.near_documents(named).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, jaccard.document_id() == F.col("kept_id"), "left_semi")
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -80,3 +80,11 @@ def test_links_many_versions_of_a_very_long_text(spark):
     rows = [(i, " ".join(base[:900 * i] + [f"v{i}"] + base[900 * i:])) for i in range(20)]
     got = jaccard.near_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in got} == {i: 0 for i in range(20)}
+
+
+def test_copies_without_an_id_take_part(spark):
+    text = [f"w{i}" for i in range(60)]
+    near = " ".join([*text, "more"])
+    rows = [(2 ** 60 + 1, " ".join(text)), (None, " ".join(text)), (2 ** 60 + 3, " ".join(text)), (2 ** 60, near), (None, "alone")]
+    got = jaccard.near_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in got if r.n_shingles > 1) == [(0, 2 ** 60), (2 ** 60, 2 ** 60), (2 ** 60 + 1, 2 ** 60), (2 ** 60 + 3, 2 ** 60)]
