@@ -30,10 +30,12 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document of the smallest id in each group of near duplicates.  Documents without an id
-    take part under one made from their text."""
+    take part under one made from their text.  Of rows that repeat an id, the one with the longest text stays."""
     named = docs.withColumn("doc_id", jaccard.document_id())
     kept = jaccard.near_documents(named).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, jaccard.document_id() == F.col("kept_id"), "left_semi")
+    rows = docs.withColumn("kept_id", jaccard.document_id()).join(kept, "kept_id", "left_semi")
+    fullest = F.max(F.struct(F.length("text").alias("length"), F.struct(*docs.columns).alias("row")))
+    return rows.groupBy("kept_id").agg(fullest.alias("m")).select("m.row.*")
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,3 +16,8 @@ def kept(spark, rows):
 
 def test_unique_texts_without_an_id_are_kept(spark):
     assert kept(spark, [(None, "only here"), (None, "a copy"), (7, "a copy"), (9, "a copy")]) == [(7, "a copy"), (None, "only here")]
+
+
+def test_rows_that_repeat_an_id_are_kept_once(spark):
+    rows = [(1, "sent twice"), (1, "sent twice"), (2, None), (2, "sent again with a text"), (None, "no id"), (None, "no id"), (3, "once")]
+    assert kept(spark, rows) == [(1, "sent twice"), (2, "sent again with a text"), (3, "once"), (None, "no id")]
