@@ -123,15 +123,22 @@ def connected(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 def same_key(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     """``connected`` over batches sorted by key; the last key of a batch waits for the next one."""
-    rest = None
+    rest, crowded = None, None
     for batch in batches:
         if rest is not None:
             batch = pd.concat([rest, batch], ignore_index=True)
+        if crowded is not None:
+            more = int(np.searchsorted(batch["key"].to_numpy(), crowded, side="right"))
+            yield pd.DataFrame({"a": batch["id"].iloc[1:more], "b": batch["id"].iloc[0]})
+            if more == len(batch):
+                rest = batch.iloc[:1]
+                continue
+            batch, crowded = batch.iloc[more:], None
         last = int(np.searchsorted(batch["key"].to_numpy(), batch["key"].iloc[-1])) if len(batch) else 0
         rest = batch.iloc[last:]
-        if len(rest) > KEY_POINTS:  # too large to be searched: connected through its first point, which stays
+        if len(rest) > KEY_POINTS:  # too large to be searched: connected through its first point, which stays for those to come
             yield pd.DataFrame({"a": rest["id"].iloc[1:], "b": rest["id"].iloc[0]})
-            rest = rest.iloc[:1]
+            rest, crowded = rest.iloc[:1], rest["key"].iloc[0]
         if last:
             yield connected(batch.iloc[:last], percent)
     if rest is not None and len(rest):

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cartwheel.llm import jaccard
@@ -88,3 +89,13 @@ def test_copies_without_an_id_take_part(spark):
     rows = [(2 ** 60 + 1, " ".join(text)), (None, " ".join(text)), (2 ** 60 + 3, " ".join(text)), (2 ** 60, near), (None, "alone")]
     got = jaccard.near_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in got if r.n_shingles > 1) == [(0, 2 ** 60), (2 ** 60, 2 ** 60), (2 ** 60 + 1, 2 ** 60), (2 ** 60 + 3, 2 ** 60)]
+
+
+@pytest.mark.parametrize("size", [1, 3, 6, 7, 40])
+def test_a_large_key_over_several_batches_is_connected(monkeypatch, size):
+    monkeypatch.setattr(jaccard, "KEY_POINTS", 5)
+    counts = [np.eye(jaccard.GROUPS, dtype=np.uint8)[i].tobytes() for i in range(26)]  # no two of them may be linked
+    rows = pd.DataFrame({"key": [1] * 2 + [4] * 20 + [6] * 4, "id": range(26), "n": 1, "counts": counts})
+    out = pd.concat(jaccard.same_key((rows.iloc[i:i + size] for i in range(0, 26, size)), 80))
+    root = jaccard.local_roots(out["a"].to_numpy(np.int64), out["b"].to_numpy(np.int64), 26)
+    assert root.tolist() == [0, 1, *[2] * 20, *range(22, 26)]
