@@ -1,9 +1,9 @@
 """Log-probability of texts under a word bigram model with Katz backoff.
 
 Counts of up to five are discounted by Good-Turing, in words and in pairs.  The probability of a word
-after another is the pair's discounted share where the pair was seen at least ``LEAST`` times, and
-otherwise the word's own probability times the backoff weight of the word before, which is exactly what
-makes the sum over all words, with one for all unknown words, equal to one.
+after another is the pair's discounted share where the pair was seen in training, and otherwise the
+word's own probability times the backoff weight of the word before, which is exactly what makes the sum
+over all words, with one for all unknown words, equal to one.
 
 The recursion of a token is a sum of table entries: log P(w) + log weight(v), plus, if the pair (v, w)
 is stored, what it gains over that.  So a text's score is the sum of one entry for each of its words and
@@ -31,8 +31,8 @@ from cartwheel.llm.words import mixed, portions, split_words
 from cartwheel.session import work_dir
 from cartwheel.tables import read_table
 
-#: Pairs seen less often are left to backoff; counts above ``DISCOUNTED`` are taken as they are.
-LEAST, DISCOUNTED = 2, 5
+#: Counts above this are taken as they are.
+DISCOUNTED = 5
 #: Bytes of text for each bucket, and the share of all tokens (one in so many) from which an entry is frequent.
 BUCKET_BYTES, FREQUENT = 24 << 20, 1 << 19
 #: Characters of text that a task handles at once when it deals out n-grams; four times as many when it counts them.
@@ -110,11 +110,10 @@ def count_ngrams(texts: DataFrame, buckets: int) -> DataFrame:
         n_word = np.bincount(which, n).astype(np.int64)
         _, first, pair = np.unique(pair_key(before, word), return_index=True, return_inverse=True)
         n_pair = np.bincount(pair, n).astype(np.int64)
-        keep = n_pair >= LEAST
         seen = np.bincount(np.minimum(n_pair, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
         table = lambda size, before, word, n, n_word: pd.DataFrame({"size": np.int32(size), "before": before, "word": word, "n": n, "n_word": n_word})
         return pd.concat([table(0, 0, np.arange(1, DISCOUNTED + 2), seen[1:DISCOUNTED + 2], 0), table(1, 0, words.astype(np.int64), n_word, n_word),
-                          table(2, before[first][keep].astype(np.int64), word[first][keep].astype(np.int64), n_pair[keep], n_word[which[first]][keep])])
+                          table(2, before[first].astype(np.int64), word[first].astype(np.int64), n_pair, n_word[which[first]])])
 
     return (texts.mapInPandas(pairs, "bucket int, words binary, runs binary, befores binary, ns binary")
             .groupBy("bucket").applyInPandas(total, "size int, before long, word long, n long, n_word long"))
