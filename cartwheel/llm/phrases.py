@@ -34,7 +34,8 @@ FREQUENT, EXPLAINED, BEST = 30, 80, 2000
 SCALE = 2_000_000
 #: The filter has two to this many bits: 16 MB.
 FILTER = 27
-PORTION = 16 << 20
+#: Characters of text that a task cuts at once; twice as many when it counts.
+PORTION = 4 << 20
 BLANK, BREAK = np.zeros(256, bool), np.zeros(256, bool)
 BLANK[[9, 32]] = True
 BREAK[list(b".,;:!?\n\v\f\r")] = True
@@ -97,7 +98,7 @@ def totals(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in (b.iloc[rows] for b in batches for rows in portions(b["chunk"], PORTION)):
+    for batch in (b.iloc[rows] for b in batches for rows in portions(b["chunk"], 2 * PORTION)):
         places = Places(batch)
         here = np.flatnonzero(places.own & (places.rest >= 2))
         keys = places.keys(2)[here]
@@ -107,7 +108,7 @@ def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def frequent_pairs(chunks: DataFrame, least: int) -> bytes:
     """The filter of pairs that occur ``least`` times or more, one bit for each value of the hash's lower bits."""
-    pairs = (chunks.mapInPandas(count_pairs, "pair long, n long").repartition("pair")  # each portion has added up its own
+    pairs = (chunks.mapInPandas(count_pairs, "pair long, n long")
              .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     bit = F.col("pair").bitwiseAND(F.lit((1 << FILTER) - 1))
     parts = pairs.groupBy(F.shiftright(bit, 15).alias("part")).agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits"))
@@ -123,7 +124,7 @@ def count_phrases(chunks: DataFrame, least: int) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.frombuffer(shared.value, np.uint8)
-        for batch in (b.iloc[rows] for b in batches for rows in portions(b["chunk"], PORTION)):
+        for batch in (b.iloc[rows] for b in batches for rows in portions(b["chunk"], 2 * PORTION)):
             places, langs = Places(batch), batch["lang"].to_numpy()
             low = places.keys(2) & np.uint64((1 << FILTER) - 1)
             pair = np.append(bits[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1 > 0, False)
