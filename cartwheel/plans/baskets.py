@@ -10,11 +10,11 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import ratio
+from cartwheel.functions.columns import order_day, ratio
 from cartwheel.operators.ranking import top_k
 from cartwheel.tables import Retail
 
@@ -112,9 +112,40 @@ FROM pairs JOIN c ca ON ca.p = product_a JOIN c cb ON cb.p = product_b
 """
 
 
+#: The longest patterns that are looked for; longer than any customer's purchases.
+LONGEST_PATTERN = 1000
+
+
+def purchase_sequences(orders: DataFrame, items: DataFrame, min_support: float = 0.02, least: int = 5) -> DataFrame:
+    """What customers buy after what: every list of two or more product sets that at least ``least`` customers, and
+    a share of ``min_support`` of all buying ones, bought in this order on successive days, others between them allowed.
+
+    A basket holds the distinct products of one customer and day.  Products bought by too few customers are in
+    no pattern and leave the baskets before these are collected.  Mining is Spark's parallel PrefixSpan.
+    """
+    days = orders.select(F.col("order_id"), F.col("order_customer_id").alias("customer_id"), order_day("order_date").alias("day"))
+    bought = basket_items(items).join(days, "order_id").select("customer_id", "day", "product_id").distinct().checkpoint()
+    n = bought.agg(F.count_distinct("customer_id")).first()[0]
+    min_count = max(least, math.ceil(Fraction(str(min_support)) * n))
+    buyers = bought.select("customer_id", "product_id").distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    common = buyers.where(F.col("n") >= min_count).select("product_id")
+    baskets = bought.join(common, "product_id", "left_semi").groupBy("customer_id", "day").agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
+    histories = (baskets.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("day", "basket")))["basket"].alias("sequence")).checkpoint())
+    kept = histories.count()
+    if kept < min_count:
+        return items.sparkSession.createDataFrame([], "pattern array<array<bigint>>, support bigint")
+    found = PrefixSpan(minSupport=(min_count - 0.5) / kept, maxPatternLength=LONGEST_PATTERN).findFrequentSequentialPatterns(histories)
+    return found.where(F.size("sequence") > 1).select(F.transform("sequence", lambda s: F.sort_array(s)).alias("pattern"), F.col("freq").alias("support"))
+
+
 def frequent_product_itemsets_job(spark: SparkSession, folder: str) -> DataFrame:
     return frequent_product_itemsets(Retail.load(spark, folder).items)
 
 
 def product_pair_affinity_job(spark: SparkSession, folder: str) -> DataFrame:
     return product_pair_affinity(Retail.load(spark, folder).items)
+
+
+def purchase_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Retail.load(spark, folder)
+    return purchase_sequences(t.orders, t.items)

@@ -66,6 +66,35 @@ LIMIT 5
 """
 
 
+ADDRESS = ["customer_street", "customer_city", "customer_state", "customer_zipcode"]
+
+
+def fraud_linked_customers(orders: DataFrame, customers: DataFrame, status: str = FRAUD_STATUS) -> DataFrame:
+    """Customers without a flagged order who share an address with customers who have some: how many these are, and
+    their flagged orders.
+
+    Flagged orders are summed per customer, then per address; customers look their own address up.  Nobody is paired
+    with anybody, so an address that very many customers share costs one row.  An address with a null part is no address.
+    """
+    flagged = (orders.where(F.col("order_status") == F.lit(status)).groupBy(F.col("order_customer_id").alias("customer_id"))
+               .agg(F.count(F.lit(1)).alias("flagged")))
+    located = customers.select("customer_id", *ADDRESS).dropna(subset=ADDRESS)
+    addresses = (located.join(flagged, "customer_id").groupBy(*ADDRESS)
+                 .agg(F.count(F.lit(1)).alias("flagged_customers"), F.sum("flagged").alias("flagged_orders")))
+    return located.join(flagged, "customer_id", "left_anti").join(addresses, ADDRESS).select("customer_id", "flagged_customers", "flagged_orders")
+
+
+FRAUD_LINKED_CUSTOMERS_SQL = """
+WITH f AS (SELECT order_customer_id AS id, count(*) AS n FROM retail_orders WHERE order_status = 'SUSPECTED_FRAUD' GROUP BY 1)
+SELECT c.customer_id, count(*) AS flagged_customers, CAST(sum(f.n) AS BIGINT) AS flagged_orders
+FROM customers c
+JOIN customers d USING (customer_street, customer_city, customer_state, customer_zipcode)
+JOIN f ON f.id = d.customer_id
+WHERE c.customer_id NOT IN (SELECT id FROM f)
+GROUP BY c.customer_id
+"""
+
+
 def fraud_order_share_job(spark: SparkSession, folder: str) -> DataFrame:
     return fraud_order_share(Retail.load(spark, folder).orders)
 
@@ -75,6 +104,11 @@ def fraud_top_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     return fraud_top_customers(t.orders, t.items, t.customers)
 
 
+def fraud_linked_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Retail.load(spark, folder)
+    return fraud_linked_customers(t.orders, t.customers)
+
+
 def fraud_top_customers_from_text(spark: SparkSession, root: str, status: str = FRAUD_STATUS, k: int = 5,
                                   sep: str = "\t", null_text: str = "null") -> DataFrame:
     """The flagged-spend report from flat delimited exports under ``root/<table>/`` (orders, lines

@@ -7,7 +7,7 @@ counts, as doubles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import ratio, text_epoch_seconds
@@ -168,6 +168,95 @@ FROM ratings GROUP BY rating
 """
 
 
+#: Movies of one user that are paired with others of the same user in one task.
+PAIRED_MOVIES = 256
+
+
+def rating_deviations(ratings: DataFrame) -> DataFrame:
+    """Per user and movie the user's mean rating of it, less the mean of that over all movies the user rated."""
+    scores = ratings.groupBy("user_id", "movie_id").agg((F.sum("rating") / F.count("rating")).alias("score"))
+    means = scores.groupBy("user_id").agg(F.avg("score").alias("mean"), F.count(F.lit(1)).alias("movies"))
+    apart = F.col("score") - F.col("mean")
+    # what rounding leaves of two equal numbers is no deviation
+    return scores.join(means, "user_id").select("user_id", "movie_id", "movies", F.when(F.abs(apart) > 1e-9, apart).otherwise(0.0).alias("deviation"))
+
+
+def similar_movies(ratings: DataFrame, movies: DataFrame, k: int = 10, min_common: int = 20) -> DataFrame:
+    """Per movie the ``k`` movies that the same users rate most alike: the cosine of the two movies' deviations over the users
+    who rated both, at least ``min_common``.
+
+    Each user's movies are paired.  The movies of a user who rated many are dealt to blocks, and every two blocks
+    meet in a task of their own, so one heavy rater is shared by many tasks.  Pairs are summed on every task
+    before they are shuffled.  Movies with fewer than ``min_common`` raters can have no partner and stay out.
+    """
+    rated = rating_deviations(ratings)
+    enough = rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_common).select("movie_id")
+    blocks = F.ceil(F.col("movies") / PAIRED_MOVIES).cast("int")
+    rated = (rated.join(enough, "movie_id", "left_semi")
+             .withColumn("own", F.pmod(F.xxhash64("movie_id"), blocks).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
+    one = rated.select("user_id", F.col("own").alias("one"), F.col("other").alias("two"), F.col("movie_id").alias("a"), F.col("deviation").alias("x"))
+    two = rated.select("user_id", F.col("other").alias("one"), F.col("own").alias("two"), F.col("movie_id").alias("b"), F.col("deviation").alias("y"))
+    pairs = (one.join(two, ["user_id", "one", "two"]).where(F.col("a") < F.col("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_raters"), F.sum(F.col("x") * F.col("y")).alias("xy"),
+                                    F.sum(F.col("x") * F.col("x")).alias("xx"), F.sum(F.col("y") * F.col("y")).alias("yy"))
+             .where((F.col("common_raters") >= min_common) & (F.col("xx") * F.col("yy") > 0))
+             .withColumn("similarity", F.round(F.col("xy") / F.sqrt(F.col("xx") * F.col("yy")), 6)).where(F.col("similarity") > 0))
+    both = pairs.select(F.inline(F.array(*[F.struct(F.col(m).alias("movie_id"), F.col(s).alias("similar_movie_id"), "similarity", "common_raters")
+                                           for m, s in (("a", "b"), ("b", "a"))])))
+    best = Window.partitionBy("movie_id").orderBy(F.col("similarity").desc(), "similar_movie_id")
+    return (both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .join(movies.select(F.col("movie_id").alias("similar_movie_id"), F.col("title").alias("similar_title")), "similar_movie_id", "left")
+            .select("movie_id", "rank", "similar_movie_id", "similar_title", "similarity", "common_raters"))
+
+
+SIMILAR_MOVIES_SQL = """
+WITH s AS (SELECT user_id, movie_id, sum(rating) / count(rating) AS score FROM ratings GROUP BY ALL),
+d AS (SELECT user_id, movie_id, score - avg(score) OVER (PARTITION BY user_id) AS v FROM s),
+e AS (SELECT user_id, movie_id, CASE WHEN abs(v) > 1e-9 THEN v ELSE 0 END AS v FROM d),
+p AS (SELECT x.movie_id, y.movie_id AS similar_movie_id, count(*) AS common_raters, sum(x.v * y.v) AS xy, sum(x.v * x.v) * sum(y.v * y.v) AS n
+      FROM e x JOIN e y ON x.user_id = y.user_id AND x.movie_id <> y.movie_id GROUP BY ALL HAVING count(*) >= 20),
+r AS (SELECT *, round(xy / sqrt(n), 6) AS similarity FROM p WHERE n > 0),
+t AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_movie_id) AS rank FROM r WHERE similarity > 0)
+SELECT t.movie_id, rank, similar_movie_id, m.title AS similar_title, similarity, common_raters
+FROM t LEFT JOIN movies m ON m.movie_id = similar_movie_id WHERE rank <= 10
+"""
+
+DAY_SECONDS = 86_400
+
+
+def rating_sessions(ratings: DataFrame, gap: int = DAY_SECONDS) -> DataFrame:
+    """Each user's ratings in sessions, which end when the next rating comes more than ``gap`` seconds later.
+
+    Ratings within one stretch of ``gap`` seconds of the clock always share a session.  So ratings are summed per user
+    and stretch first, and only stretches are put in order; a user's window is bounded by the calendar.  Ratings
+    whose time is null or no whole number are left out.
+    """
+    time = F.when(F.col("timestamp").rlike("^[0-9]+$"), F.col("timestamp").try_cast("bigint")).alias("time")
+    rows = ratings.select("user_id", "movie_id", "rating", time).where(F.col("time").isNotNull())
+    summed = (rows.groupBy("user_id", F.floor(F.col("time") / gap).alias("stretch"), "movie_id")
+              .agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"), F.count("rating").alias("rated")))
+    stretches = summed.groupBy("user_id", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    order = Window.partitionBy("user_id").orderBy("stretch")
+    before = F.lag("last").over(order)
+    opened = stretches.withColumn("opens", F.when(before.isNull() | (F.col("first") - before > gap), F.col("first")))
+    sessions = opened.select("user_id", "stretch", F.last("opens", ignorenulls=True).over(order).alias("session_start"))
+    per_movie = (summed.join(sessions, ["user_id", "stretch"]).groupBy("user_id", "session_start", "movie_id")
+                 .agg(F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("rated").alias("rated")))
+    return (per_movie.groupBy("user_id", "session_start")
+            .agg(F.max("last").alias("session_end"), F.sum("n").alias("rating_count"), F.count("movie_id").alias("movie_count"), ratio(F.sum("s"), F.sum("rated")).alias("mean_rating")))
+
+
+RATING_SESSIONS_SQL = """
+WITH r AS (SELECT user_id, movie_id, rating, CAST(timestamp AS BIGINT) AS t FROM ratings WHERE regexp_full_match(timestamp, '[0-9]+')),
+o AS (SELECT *, coalesce(t - lag(t) OVER w > 86400, true) AS opens FROM r WINDOW w AS (PARTITION BY user_id ORDER BY t)),
+s AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS session FROM o)
+SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS rating_count, count(DISTINCT movie_id) AS movie_count,
+       CAST(sum(rating) AS DOUBLE) / count(rating) AS mean_rating
+FROM s GROUP BY user_id, session
+"""
+
+
 # Jobs over a folder of Parquet tables -------------------------------------------------------
 
 def movie_rating_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,3 +320,12 @@ GROUP BY 1, 2
 def rating_drift_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Movies.load(spark, folder)
     return rating_drift_by_month(t.ratings, t.movies)
+
+
+def similar_movies_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Movies.load(spark, folder)
+    return similar_movies(t.ratings, t.movies)
+
+
+def rating_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_sessions(Movies.load(spark, folder).ratings)

@@ -16,8 +16,9 @@ from urllib.parse import quote
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwheel.sources.files import write_small_text
+from cartwheel.sources.files import list_names, write_small_text
 
 # The header reader runs on the executors; ship this module's code with the task instead of
 # requiring the package to be installed there.
@@ -127,6 +128,54 @@ def avro_schema_audit(spark: SparkSession, folder: str, pattern: str = "*.avro")
     return files.mapInPandas(_audit, AUDIT_SCHEMA)
 
 
+SCHEMA_FIELDS = ("record_name string, record_namespace string, record_doc string, field_name string, "
+                 "field_position int, field_type string, field_doc string")
+
+
+def _embedded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The schema of each file, and the same text whatever the order of its keys."""
+    for batch in batches:
+        found = {}
+        for path in batch["path"]:
+            with _open(path) as stream:
+                schema = json.loads(read_header(stream)["avro.schema"].decode("utf-8"))
+            found[json.dumps(schema, sort_keys=True)] = json.dumps(schema, indent=2)
+        yield pd.DataFrame({"same": list(found), "schema": list(found.values())}, dtype=object)
+
+
+def save_avro_schemas(spark: SparkSession, folder: str, target: str, pattern: str = "*.avro") -> DataFrame:
+    """Write each distinct schema in the headers of the folder's Avro files as a schema file
+    ``target/<namespace>.<record>.avsc``, to encode other data or declare tables by.
+
+    Headers are read and compared on the executors; only the distinct schemas, few whatever the number of files, come
+    together.  Further schemas of one record name are numbered from 2.  Returns the fields of the written files.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(folder).select("path"))
+    kinds = files.mapInPandas(_embedded, "same string, schema string").groupBy("same").agg(F.min("schema").alias("schema")).orderBy("same")
+    used: dict[str, int] = {}
+    for row in kinds.toLocalIterator():
+        schema = json.loads(row["schema"])
+        name = ".".join(filter(None, (schema.get("namespace"), schema["name"])))
+        used[name] = used.get(name, 0) + 1
+        write_small_text(spark, f"{target.rstrip('/')}/{name}{'' if used[name] == 1 else f'-{used[name]}'}.avsc", row["schema"])
+    return read_schema_files(spark, target)
+
+
+def _schema_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    cols = [c.split()[0] for c in SCHEMA_FIELDS.split(", ")]
+    for batch in batches:
+        rows = [(r[2], r[3], json.loads(text).get("doc"), *r[4:]) for text in batch["value"]
+                for r in header_rows("", {"avro.schema": text.encode("utf-8")})]
+        yield pd.DataFrame(rows, columns=cols).astype({"field_position": "int32"})
+
+
+def read_schema_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per schema file of ``folder`` and field, with the record's name, namespace and doc."""
+    if not list_names(spark, folder):
+        return spark.createDataFrame([], SCHEMA_FIELDS)
+    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.avsc").mapInPandas(_schema_fields, SCHEMA_FIELDS)
+
+
 def save_embedded_schema(spark: SparkSession, avro_file: str, schema_path: str) -> None:
     """Write the schema in the header of one Avro file (a URI or an absolute path) as a schema file, with
     its names, types and docs, to encode other data or declare tables by."""

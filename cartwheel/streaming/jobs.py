@@ -167,7 +167,7 @@ def start_messages_to_avro(spark: SparkSession, input_path: str, output: str, qu
         state_partitions: int | None = None) -> StreamingQuery:
     """Encode arriving JSON-line files into Avro records; lines breaking the schema go unchanged to
     the quarantine folder as text.  Each micro-batch writes one Avro folder and one quarantine folder."""
-    lines = spark.readStream.option("maxFilesPerTrigger", str(max_files)).text(input_path)
+    lines = spark.readStream.option("maxFilesPerTrigger", str(max_files)).text(input_path, lineSep="\n")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # two sinks read the same micro-batch: parse it once
@@ -186,7 +186,8 @@ def start_messages_to_avro(spark: SparkSession, input_path: str, output: str, qu
 
 
 def read_messages_avro(spark: SparkSession, output: str) -> DataFrame:
-    records = spark.read.format(avro_io.AVRO).option("basePath", output).load(f"{output.rstrip('/')}/batch=*")
+    """The messages of all committed micro-batches."""
+    records = spark.read.format(avro_io.AVRO).load(list(_committed_paths(spark, output).values()))
     return records.select("username", "tweet", "timestamp")
 
 

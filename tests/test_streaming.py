@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from cartwheel.plans import orders as order_jobs
 from cartwheel.plans import revenue
+from cartwheel.sources import avro as avro_io
 from cartwheel.streaming import jobs
 from cartwheel.tables import SCHEMAS
 from tests.helpers import assert_same_rows
@@ -95,13 +96,17 @@ def test_messages_stream_to_avro_with_quarantine(spark, scratch_dir):
     root = fresh(scratch_dir, "messages")
     # made-up message lines for the test
     lines = ['{"username":"a","tweet":"x \\"q\\"\\nz","timestamp":1}', '{"username":"b","timestamp":2}',
-             '{"username":"a","tweet":"x \\"q\\"\\nz","timestamp":1}', 'not json', '{"username":"c","tweet":"ü","timestamp":3}']
+             '{"username":"a","tweet":"x \\"q\\"\\nz","timestamp":1}', 'not\rjson', '{"username":"c","tweet":"ü","timestamp":3}']
     for wave in (lines[:2], lines[2:]):
         spark.createDataFrame([(x,) for x in wave], "value string").coalesce(1).write.mode("append").text(root + "/in")
         jobs.run_to_end(jobs.start_messages_to_avro(spark, root + "/in", root + "/avro", root + "/q", root + "/cp"))
+    # a micro-batch that was stopped before its write was finished
+    half = spark.createDataFrame([("half", "written", 9)], "username string, tweet string, timestamp long")
+    avro_io.write_avro(half, root + "/avro/batch=99", avro_io.MESSAGE_SCHEMA)
+    os.remove(root + "/avro/batch=99/_SUCCESS")
     got = sorted(tuple(r) for r in jobs.read_messages_avro(spark, root + "/avro").collect())
     assert got == [("a", 'x "q"\nz', 1), ("a", 'x "q"\nz', 1), ("c", "ü", 3)]
-    assert sorted(r.value for r in spark.read.text(root + "/q/batch=*").collect()) == sorted([lines[1], lines[3]])
+    assert sorted(r.value for r in spark.read.text(root + "/q/batch=*", lineSep="\n").collect()) == sorted([lines[1], lines[3]])
 
 
 def forget_last_commit(checkpoint):
