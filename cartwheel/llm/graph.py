@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 
 from cartwheel.session import work_dir
 
+#: Lets Spark delete the shuffle files of a query when it ends, not when the driver's memory is next cleaned.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared work folder and read it back, so that a lost
-    executor costs no more than the step under way."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    executor costs no more than the step under way.  What was shuffled for it leaves the disks."""
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:

@@ -7,13 +7,18 @@ over all words, with one for all unknown words, equal to one.
 
 The recursion of a token is a sum of table entries: log P(w) + log weight(v), plus, if the pair (v, w)
 is stored, what it gains over that.  So a text's score is the sum of one entry for each of its words and
-pairs.  The model is a table of such entries; words and pairs of the texts meet it bucket by bucket, packed
-in arrays.  Entries frequent enough to make up a fixed share of the corpus are few whatever its size; they
-are sent to every task, and frequent words or pairs never gather in one bucket.
+pairs.
+
+1. Tasks count the pairs of their texts and deal them out by the second word, where all that is to be known of
+   that word comes together.  Totals are stored by the first word, packed in arrays: this is the model.
+2. Words and pairs of the texts meet the stored pairs bucket by bucket.  A bucket holds all pairs of its first
+   words, so their backoff weights are found there and then.
+3. Pairs of very frequent words are dealt out one by one, so no bucket has to hold them all.  What is frequent enough to
+   make up a fixed share of the corpus is little, whatever its size; every task gets a list of it and asks no bucket.
 
 Words are runs without ASCII white space, A-Z in lower case, and every text ends with an end mark,
 which counts as a token.  Null, empty and blank texts consist of it alone.  With nothing to learn
-from, every token is unknown.  Rows are scored one by one; repeated ids give one row with their sums.
+from, every token is unknown.  Rows are scored one by one, so repeated ids and null ids stay as they are.
 """
 
 from __future__ import annotations
@@ -28,17 +33,23 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.graph import saved
 from cartwheel.llm.words import mixed, portions, split_words
-from cartwheel.session import work_dir
 from cartwheel.tables import read_table
 
 #: Counts above this are taken as they are.
 DISCOUNTED = 5
-#: Bytes of text for each bucket, and the share of all tokens (one in so many) from which an entry is frequent.
-BUCKET_BYTES, FREQUENT = 24 << 20, 1 << 19
+#: Bytes of text for each bucket.
+BUCKET_BYTES = 24 << 20
+#: Words and pairs are on every task's list if they occur at least once in so many bytes of text: fewer than half as many fit.
+COMMON_BYTES = 3 << 20
+#: Pairs of a word are dealt out one by one if it makes up one token in so many, as estimated from about ``SAMPLE`` texts.  This
+#: decides where counts are added up, not what they are.
+CROWDED, SAMPLE = 512, 4000
 #: Characters of text that a task handles at once when it deals out n-grams; four times as many when it counts them.
 PORTION = 4 << 20
 START, END = 1, 2
-COUNTS = "size int, before long, word long, n long, n_word long"
+PAIRS = "bucket int, ones binary, runs binary, twos binary, n binary, n_word binary, stats array<bigint>"
+#: Buckets of rows that hold statistics, common words and common pairs.
+STATS, WORDS, COMMON_PAIRS = -1, -2, -3
 _ID, _STEP = np.uint64((1 << 48) - 1), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,8 +61,12 @@ def pair_key(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mixed(before * _STEP + words)
 
 
-def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((keys >> np.uint64(44)) % np.uint64(buckets)).astype(np.int32)
+def place_in(ids: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each id stands in the sorted array ``known``, or -1."""
+    if not len(known):
+        return np.full(len(ids), -1)
+    at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+    return np.where(known[at] == ids, at, -1)
 
 
 def sequences(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -66,57 +81,107 @@ def sequences(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
-def packed(ids: np.ndarray) -> bytes:
-    """The lower six bytes of each id."""
-    return ids.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+def packed(values: np.ndarray, width: int = 6) -> bytes:
+    """The lower bytes of each value, all first bytes first: those of small numbers compress to nothing."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpacked(rows: pd.Series, width: int = 6) -> np.ndarray:
+    """The values of all rows in one array."""
+    out = [np.zeros((0, 8), np.uint8)]
+    for data in rows:
+        out.append(np.zeros((len(data) // width, 8), np.uint8))
+        out[-1][:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return np.concatenate(out).view("<u8").ravel()
+
+
+def in_buckets(bucket: np.ndarray, one: np.ndarray, two: np.ndarray, n: np.ndarray, n_word: np.ndarray | None = None) -> pd.DataFrame:
+    """A row of ``PAIRS`` for each bucket; words ``one`` that repeat are stored once."""
+    order = np.lexsort((one, bucket))
+    bucket, one, two, n = bucket[order], one[order], two[order], n[order]
+    edge = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else [0]
+    out = []
+    for a, b in zip(edge[:-1], edge[1:]):
+        first = np.flatnonzero(np.concatenate(([True], one[a + 1:b] != one[a:b - 1])))
+        out.append((bucket[a], packed(one[a:b][first]), packed(np.diff(first, append=b - a), 4), packed(two[a:b]), packed(n[a:b], 8),
+                    packed(n_word[order][a:b], 8) if n_word is not None else b"", None))
+    return pd.DataFrame(out, columns=[c.split()[0] for c in PAIRS.split(", ")])
+
+
+def out_of_buckets(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """The arrays ``one``, ``two``, ``n`` and ``n_word`` of all rows."""
+    return (np.repeat(unpacked(rows["ones"]), unpacked(rows["runs"], 4).astype(np.int64)), unpacked(rows["twos"]),
+            unpacked(rows["n"], 8).astype(np.int64), unpacked(rows["n_word"], 8).astype(np.int64))
+
+
+def totals(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first place of each distinct key, the sum of its ``n``, and which key each place has."""
+    _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+    out = np.zeros(len(first), np.int64)
+    np.add.at(out, which, n)
+    return first, out, which
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 6, 8), np.uint8)
-    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return out.view("<u8").ravel()
+def seen(n: np.ndarray) -> np.ndarray:
+    """How many counts are 1, 2, ... up to one more than are discounted."""
+    return np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
 
 
-def parts(bucket: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
-    """Ranges of equal values in a sorted array of buckets."""
-    edge = np.searchsorted(bucket, np.arange(buckets + 1))
-    return ((b, slice(edge[b], edge[b + 1])) for b in range(buckets) if edge[b] < edge[b + 1])
+class Layout:
+    """Which bucket a pair belongs to: that of its leading word, or one of its own if the word is crowded."""
 
+    def __init__(self, buckets: int, crowded: np.ndarray):
+        self.buckets, self.crowded = buckets, np.unique(np.append(crowded.astype(np.uint64), np.array([START, END], np.uint64)))
 
-def count_ngrams(texts: DataFrame, buckets: int) -> DataFrame:
-    """Counts of words (``size`` 1: ``word``, ``n``) and of pairs (2: ``before``, ``word``, ``n`` and the second
-    word's own count ``n_word``), and how many pairs were seen r times (0: ``word`` is r, ``n`` the pairs)."""
+    def bucket(self, leading: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        keys = np.where(place_in(leading, self.crowded) >= 0, pair, word_key(leading))
+        return ((keys >> np.uint64(12)) % np.uint64(self.buckets)).astype(np.int32)
+
+
+def crowded_words(texts: DataFrame, rows: int) -> np.ndarray:
+    """Words that make up one token in ``CROWDED`` or more of a sample: no more than ``CROWDED``."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (b.iloc[part] for b in batches for part in portions(b["text"])):
+            words, n = np.unique(sequences(batch["text"])[0], return_counts=True)
+            yield pd.DataFrame({"word": words.view(np.int64), "n": n, "of": n.sum()})[n * 8 * CROWDED >= n.sum()]
+
+    sample = texts.sample(min(1.0, SAMPLE / max(rows, 1)), seed=5).mapInPandas(count, "word long, n long, of long")
+    # every portion tells its own tokens with each word, so shares are upper bounds where a word is rare in some portions
+    shares = sample.groupBy("word").agg((F.sum("n") / F.sum("of")).alias("share")).where(F.col("share") * CROWDED >= 1)
+    return shares.orderBy(F.desc("share")).limit(CROWDED).toPandas()["word"].to_numpy(np.int64).view(np.uint64)
+
+
+def count_pairs(texts: DataFrame, layout: Layout, common: int) -> DataFrame:
+    """``PAIRS`` by first word: how often each pair and its second word occur (0 where this is crowded).  Further rows hold words and pairs
+    that occur ``common`` times, and sums for the whole corpus."""
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rows in portions(batch["text"], 4 * PORTION):
                 ids, bounds = sequences(batch["text"].iloc[rows])
                 here = np.delete(np.arange(1, len(ids)), bounds[1:-1] - 1)
-                _, first, n = np.unique(pair_key(ids[here - 1], ids[here]), return_index=True, return_counts=True)
+                keys = pair_key(ids[here - 1], ids[here])
+                keys, first, n = np.unique(keys, return_index=True, return_counts=True)
                 word, before = ids[here[first]], ids[here[first] - 1]
-                bucket = bucket_of(word_key(word), buckets)
-                order = np.lexsort((word, bucket))
-                word, before, n, bucket = word[order], before[order], n[order], bucket[order]
-                for b, at in parts(bucket, buckets):
-                    start = np.flatnonzero(np.concatenate(([True], word[at][1:] != word[at][:-1])))
-                    runs = np.diff(np.concatenate((start, [at.stop - at.start])))
-                    yield pd.DataFrame({"bucket": [b], "words": [packed(word[at][start])], "runs": [runs.astype(np.int32).tobytes()],
-                                        "befores": [packed(before[at])], "ns": [n[at].astype(np.int32).tobytes()]})
-
-    def total(rows: pd.DataFrame) -> pd.DataFrame:
-        ints = lambda name: np.frombuffer(b"".join(rows[name]), np.int32)
-        word, before, n = np.repeat(unpacked(b"".join(rows["words"])), ints("runs")), unpacked(b"".join(rows["befores"])), ints("ns")
-        words, which = np.unique(word, return_inverse=True)
-        n_word = np.bincount(which, n).astype(np.int64)
-        _, first, pair = np.unique(pair_key(before, word), return_index=True, return_inverse=True)
-        n_pair = np.bincount(pair, n).astype(np.int64)
-        seen = np.bincount(np.minimum(n_pair, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-        table = lambda size, before, word, n, n_word: pd.DataFrame({"size": np.int32(size), "before": before, "word": word, "n": n, "n_word": n_word})
-        return pd.concat([table(0, 0, np.arange(1, DISCOUNTED + 2), seen[1:DISCOUNTED + 2], 0), table(1, 0, words.astype(np.int64), n_word, n_word),
-                          table(2, before[first].astype(np.int64), word[first].astype(np.int64), n_pair, n_word[which[first]])])
-
-    return (texts.mapInPandas(pairs, "bucket int, words binary, runs binary, befores binary, ns binary")
-            .groupBy("bucket").applyInPandas(total, "size int, before long, word long, n long, n_word long"))
+                yield in_buckets(layout.bucket(word, keys), word, before, n)
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        word, before, n, _ = out_of_buckets(rows)
+        first, n, _ = totals(pair_key(before, word), n)
+        word, before = word[first], before[first]
+        crowd = place_in(word, layout.crowded)
+        alone, n_alone, which = totals(word, n)
+        own = crowd[alone] < 0
+        n_word = np.where(crowd < 0, n_alone[which], 0)
+        stats = np.concatenate((seen(n), seen(n_alone[own]), [own.sum(), n.sum()], np.bincount(crowd[crowd >= 0], n[crowd >= 0], len(layout.crowded)).astype(np.int64)))
+        out = in_buckets(layout.bucket(before, pair_key(before, word)), before, word, n, n_word)
+        often, known = n >= common, own & (n_alone >= common)
+        more = [in_buckets(np.full(often.sum(), COMMON_PAIRS), before[often], word[often], n[often], n_word[often]),
+                in_buckets(np.full(known.sum(), WORDS), word[alone][known], word[alone][known], n_alone[known])]
+        return pd.concat([x for x in (out, *more, pd.DataFrame({"bucket": [STATS], "stats": [stats]})) if len(x)])
+
+    return texts.mapInPandas(pairs, PAIRS).groupBy("bucket").applyInPandas(add_up, PAIRS)
 
 
 def good_turing(seen: dict[int, int]) -> list[float]:
@@ -131,62 +196,100 @@ def good_turing(seen: dict[int, int]) -> list[float]:
     return out
 
 
-def discounted(n: str, factors: list[float]) -> Column:
-    out = F.col(n).cast("double")
-    for r, factor in enumerate(factors, 1):
-        out = F.when(F.col(n) == r, r * factor).otherwise(out)
-    return out
+def discounted(n: np.ndarray, factors: list[float]) -> np.ndarray:
+    return n * np.array([1.0, *factors, 1.0])[np.minimum(n, DISCOUNTED + 1)]
 
 
 class Model:
-    """``entries`` has a row for each stored word and pair: ``key``, ``value`` (what it adds to a score beyond
-    that of an unknown word), ``n`` (a word's count, 0 for pairs) and ``weight`` (how often it occurs)."""
-
-    def __init__(self, spark: SparkSession, counts: str):
-        table = lambda size: spark.read.schema(COUNTS).parquet(counts).where(F.col("size") == size)
-        words, pairs = table(1), table(2)
-        r = lambda k: F.count(F.when(F.col("n") == k, 1)).alias(str(k))
-        row = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types"), *map(r, range(1, DISCOUNTED + 2))).first().asDict()
-        self.tokens, self.types = row["tokens"], row["types"]
-        one = good_turing({k: row[str(k)] for k in range(1, DISCOUNTED + 2)})
-        two = good_turing({x["word"]: x["n"] for x in table(0).groupBy("word").agg(F.sum("n").alias("n")).collect()})
-        kept = self.tokens - sum(k * row[str(k)] * (1 - f) for k, f in enumerate(one, 1))
-        whole = max(self.tokens, kept + 1)  # one token at least is left for unknown words
-        self.unknown = float(np.log10((whole - kept) / whole))
-        p = lambda n: discounted(n, one) / whole
-        # a start mark comes before as many words as there are end marks
-        before = words.select(F.when(F.col("word") == END, START).otherwise(F.col("word")).alias("before"), F.col("n").alias("n_before"))
-        shares = (pairs.join(before, "before")
-                  .select("before", "word", "n", (discounted("n", two) / (F.col("n_before") + 1)).alias("after"), p("n_word").alias("alone")))
-        weights = shares.groupBy("before").agg(F.log10((1 - F.sum("after")) / (1 - F.sum("alone"))).alias("weight"))
-        of_pairs = shares.join(weights, "before").select("before", "word", (F.log10("after") - F.log10("alone") - F.col("weight")).alias("value"),
-                                                         F.lit(0).cast("long").alias("n"), F.col("n").alias("times"))
-        start = spark.range(START, START + 1).select(F.col("id").alias("word"), F.lit(None).cast("long").alias("n"))
-        of_words = (words.select("word", "n").union(start).join(weights.withColumnRenamed("before", "word"), "word", "left")
-                    .select(F.lit(None).cast("long").alias("before"), "word", (F.coalesce(F.log10(p("n")) - self.unknown, F.lit(0.0)) + F.coalesce("weight", F.lit(0.0))).alias("value"),
-                            F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("n", F.lit(self.tokens)).alias("times")))
-
-        def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for b in batches:
-                word, before = b["word"].to_numpy(np.uint64), b["before"].fillna(0).to_numpy(np.uint64)
-                yield b.assign(key=np.where(before == 0, word_key(word), pair_key(before, word)).view(np.int64))[["key", "value", "n", "times"]]
-
-        self.entries = saved(of_pairs.union(of_words).mapInPandas(keyed, "key long, value double, n long, times long"), "katz-model")
-
-
-def learn(texts: DataFrame, buckets: int) -> Model:
-    """Count ``texts``, store the counts by n-gram size, and derive the model from them."""
-    path = work_dir(texts.sparkSession, "katz-counts")
-    count_ngrams(texts, buckets).write.partitionBy("size").parquet(path)
-    return Model(texts.sparkSession, path)
-
-
-def score_texts(docs: DataFrame, model: Model, buckets: int) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` (words alone, half a count added to each) and ``score``."""
-    spark, total = docs.sparkSession, model.tokens + 0.5 * (model.types + 1)
-    common = model.entries.where(F.col("times") * FREQUENT >= model.tokens).toPandas().sort_values("key")
-    frequent = spark.sparkContext.broadcast((common["key"].to_numpy(), common["value"].to_numpy(), common["n"].to_numpy()))
-    columns, unknown = ["score", "base", "known"], model.unknown
+    """Stored pairs and what all tasks need to know to use them: ``tokens`` and ``types`` of the training texts, discount factors,
+    and the common words (``words``, sorted, with their counts ``n`` and log backoff ``weight``)."""
+
+    def __init__(self, pairs: DataFrame, layout: Layout):
+        self.pairs, self.layout = pairs, layout
+        sums = dict(pairs.where(F.col("bucket") == STATS).select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col")).collect())
+        stats = np.array([sums.get(i, 0) for i in range(2 * DISCOUNTED + 4 + len(layout.crowded))], np.int64)
+        of_pairs, of_words, (types, tokens), crowd = np.split(stats, [DISCOUNTED + 1, 2 * DISCOUNTED + 2, 2 * DISCOUNTED + 4])
+        of_words = of_words + seen(crowd[crowd > 0])
+        self.types, self.tokens = int(types + (crowd > 0).sum()), int(tokens)
+        factors = lambda counts: good_turing(dict(enumerate(counts.tolist(), 1)))
+        self.one, self.two = factors(of_words), factors(of_pairs)
+        kept = self.tokens - sum(r * of_words[r - 1] * (1 - f) for r, f in enumerate(self.one, 1))
+        self.whole = max(self.tokens, kept + 1)  # one token at least is left for unknown words
+        self.unknown = float(np.log10((self.whole - kept) / self.whole))
+        self.crowd = crowd
+        rows = pairs.where(F.col("bucket") == WORDS).toPandas()
+        words, _, n, _ = out_of_buckets(rows)
+        order = np.argsort(words := np.concatenate((words, layout.crowded)))
+        self.words, self.n = words[order], np.concatenate((n, crowd))[order]
+        self.weight = self._weights()
+
+    def __getstate__(self) -> dict:
+        """What tasks get: everything but the table."""
+        return self.__dict__ | {"pairs": None}
+
+    def shares(self, before: np.ndarray, word: np.ndarray, n: np.ndarray, n_word: np.ndarray, n_before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each pair's second word after the first, and alone."""
+        crowd = place_in(word, self.layout.crowded)
+        return discounted(n, self.two) / (n_before + 1), discounted(np.where(crowd < 0, n_word, self.crowd[crowd]), self.one) / self.whole
+
+    def _before(self) -> np.ndarray:
+        """How often each common word stands before another: a start mark comes as often as an end mark."""
+        return np.where(self.words == START, self.n[self.words == END], self.n)
+
+    def _weights(self) -> np.ndarray:
+        """Log backoff weights of the common words, summed over all buckets."""
+
+        def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                before, word, n, n_word = out_of_buckets(rows)
+                at = place_in(before, self.words)
+                i = np.flatnonzero(at >= 0)
+                after, alone = self.shares(before[i], word[i], n[i], n_word[i], self._before()[at[i]])
+                total = np.column_stack([np.bincount(at[i], x, len(self.words)) for x in (after, alone)])
+                some = np.flatnonzero(total[:, 0])
+                yield pd.DataFrame({"at": some, "after": total[some, 0], "alone": total[some, 1]})
+
+        got = self.pairs.where(F.col("bucket") >= 0).mapInPandas(sums, "at int, after double, alone double").groupBy("at").agg(F.sum("after"), F.sum("alone")).toPandas().to_numpy(float)
+        out = np.zeros(len(self.words))
+        out[got[:, 0].astype(int)] = np.log10((1 - got[:, 1]) / (1 - got[:, 2]))
+        return out
+
+    def entries(self, rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys of the words and pairs in ``rows``, what each adds to a score beyond an unknown word, and counts of the words
+        (0 for pairs).  All pairs of a word must be there, unless it is common."""
+        before, word, n, n_word = out_of_buckets(rows)
+        first, n_before, which = totals(before, n)
+        common = place_in(before[first], self.words)
+        n_before = np.where(common < 0, n_before, self._before()[common])
+        after, alone = self.shares(before, word, n, n_word, n_before[which])
+        local = [np.bincount(which, x, len(first)) for x in (after, alone)]
+        with np.errstate(invalid="ignore", divide="ignore"):  # sums of common words are not complete here
+            weight = np.where(common < 0, np.log10((1 - local[0]) / (1 - local[1])), self.weight[common])
+        own = common < 0
+        value = np.log10(discounted(n_before[own], self.one) / self.whole) - self.unknown + weight[own]
+        return (np.concatenate((word_key(before[first][own]), pair_key(before, word))), np.concatenate((value, np.log10(after) - np.log10(alone) - weight[which])),
+                np.concatenate((n_before[own], np.zeros(len(n), np.int64))))
+
+    def common(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``entries`` of the common words and pairs, sorted by key."""
+        keys, value, n = self.entries(self.pairs.where(F.col("bucket") == COMMON_PAIRS).toPandas())
+        alone = np.where(self.n > 0, np.log10(np.maximum(discounted(self.n, self.one), 1e-300) / self.whole) - self.unknown, 0.0)
+        keys, value, n = np.concatenate((keys, word_key(self.words))), np.concatenate((value, alone + self.weight)), np.concatenate((n, self.n))
+        order = np.argsort(keys)
+        return keys[order], value[order], n[order]
+
+
+def learn(texts: DataFrame, buckets: int, common: int, rows: int = SAMPLE) -> Model:
+    """Count the pairs of ``texts`` (about ``rows``) in ``buckets`` and store them; what occurs ``common`` times is common."""
+    layout = Layout(buckets, crowded_words(texts, rows))
+    return Model(saved(count_pairs(texts, layout, common), "katz-model"), layout)
+
+
+def score_texts(docs: DataFrame, model: Model) -> DataFrame:
+    """For each row ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` (words alone, half a count added to each) and ``score``."""
+    shared = docs.sparkSession.sparkContext.broadcast
+    layout, unknown, base = model.layout, model.unknown, float(np.log10(0.5 / (model.tokens + 0.5 * (model.types + 1))))
+    frequent, numbers = shared(model.common()), shared(model)
 
     def sums(value: np.ndarray, n: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per text: values, what the counts add to the base, and known tokens."""
@@ -194,61 +297,66 @@ def score_texts(docs: DataFrame, model: Model, buckets: int) -> DataFrame:
         return np.column_stack([np.diff(np.concatenate(([0.0], np.cumsum(x, dtype=float)))[bounds]) for x in each])
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A row with the ids and common entries of a portion of texts, and one for each bucket with the keys that it has to look up."""
         known, values, counts = frequent.value
         for k, batch in enumerate(b.iloc[rows] for b in batches for rows in portions(b["text"], PORTION)):
             ids, bounds = sequences(batch["text"])
-            pairs = pair_key(np.concatenate((ids[:1], ids[:-1])), ids)
-            keys = np.column_stack((word_key(ids), pairs)).ravel()
-            keys[2 * bounds[:-1] + 1] = 0  # nothing comes before a start mark
-            at = np.minimum(np.searchsorted(known, keys.view(np.int64)), max(len(known) - 1, 0))
-            hit = known[at] == keys.view(np.int64) if len(known) else np.zeros(len(keys), bool)
-            done = sums(np.where(hit, values[at], 0.0) if len(known) else np.zeros(len(keys)), np.where(hit, counts[at], 0) if len(known) else np.zeros(len(keys)), 2 * bounds)
-            doc, rest = np.repeat(np.arange(len(batch), dtype=np.int32), 2 * np.diff(bounds)), ~hit & (keys != 0)
-            keys, doc = keys[rest], doc[rest]
-            bucket = bucket_of(keys, buckets)
+            before = np.concatenate((ids[:1], ids[:-1]))
+            pair = pair_key(before, ids)
+            keys = np.column_stack((word_key(ids), pair)).ravel()
+            real = np.ones(len(keys), bool)
+            real[2 * bounds[:-1] + 1] = False  # nothing comes before a start mark
+            at = place_in(keys, known)
+            hit = (at >= 0) & real
+            done = sums(np.where(hit, values[at], 0.0), np.where(hit, counts[at], 0), 2 * bounds)
+            i = np.flatnonzero(real & ~hit)
+            doc, lead = np.repeat(np.arange(len(batch)), 2 * np.diff(bounds))[i], np.column_stack((ids, before)).ravel()[i]
+            bucket = layout.bucket(lead, keys[i])
             order = np.argsort(bucket, kind="stable")
-            keys, doc, bucket = keys[order], doc[order], bucket[order]
-            doc_ids = batch["doc_id"].to_numpy(np.int64)
-            row = {"source": (TaskContext.get().partitionId() << 32) + k, "docs": b"", "sums": b"", "keys": b""}
-            yield pd.DataFrame([row | {"bucket": int(doc_ids[0] % buckets), "docs": doc_ids.tobytes(), "sizes": (np.diff(bounds) - 1).astype(np.int32).tobytes(), "sums": done.tobytes()}])
-            yield pd.DataFrame([row | {"bucket": b, "sizes": np.bincount(doc[part], minlength=len(batch)).astype(np.int32).tobytes(), "keys": packed(keys[part])}
-                                for b, part in parts(bucket, buckets)], columns=[*row, "bucket", "sizes"])
-
-    def look_up(texts: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
+            doc, bucket, ask = doc[order], bucket[order], keys[i][order]
+            source = (TaskContext.get().partitionId() << 32) + k
+            out = [(source, source % layout.buckets, batch["doc_id"].to_numpy(np.int64).tobytes(), batch["named"].to_numpy(bool).tobytes(), packed(np.diff(bounds) - 1, 4), packed(np.arange(len(batch)), 4), b"", b"", done.tobytes())]
+            edge = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else [0]
+            for a, b in zip(edge[:-1], edge[1:]):
+                first = np.flatnonzero(np.diff(doc[a:b], prepend=-1))
+                out.append((source, bucket[a], b"", b"", b"", packed(doc[a:b][first], 4), packed(np.diff(first, append=b - a), 4), packed(ask[a:b]), b""))
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in dealt.split(", ")])
+
+    def look_up(texts: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         """Replace the keys of each row by their sums per text."""
-        low = entries["key"].to_numpy().view(np.uint64) & _ID
+        keys, values, counts = numbers.value.entries(rows)
+        low = keys & _ID
         order = np.argsort(low)
-        low, values, counts = np.append(low[order], _ID + np.uint64(1)), np.append(entries["value"].to_numpy()[order], 0.0), np.append(entries["n"].to_numpy()[order], 0)
+        low, values, counts = low[order], np.append(values[order], 0.0), np.append(counts[order], 0)
         for i, row in enumerate(texts.itertuples(index=False)):
             if row.keys:
-                keys, sizes = unpacked(row.keys), np.frombuffer(row.sizes, np.int32)
-                at = np.searchsorted(low, keys)
-                hit = low[at] == keys
-                texts.at[i, "sums"] = sums(np.where(hit, values[at], 0.0), np.where(hit, counts[at], 0), np.concatenate(([0], np.cumsum(sizes)))).tobytes()
-        return texts[["source", "docs", "sizes", "sums"]]
+                at = place_in(unpacked([row.keys]), low)
+                texts.at[i, "sums"] = sums(values[at], counts[at], np.concatenate(([0], np.cumsum(unpacked([row.sizes], 4).astype(np.int64))))).tobytes()
+        return texts[["source", "ids", "named", "tokens", "docs", "sums"]]
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         """All sums of one portion of texts."""
-        head = rows[rows["docs"].str.len() > 0].iloc[0]
-        total = np.sum([np.frombuffer(x).reshape(-1, 3) for x in rows["sums"]], axis=0)
-        return pd.DataFrame({"doc_id": np.frombuffer(head["docs"], np.int64), "n_tokens": np.frombuffer(head["sizes"], np.int32).astype(np.int64), **dict(zip(columns, total.T))})
-
-    dealt = docs.select("doc_id", "text").mapInPandas(deal, "source long, docs binary, sums binary, keys binary, bucket int, sizes binary")
-    rare = (model.entries.where(F.col("times") * FREQUENT < model.tokens)
-            .select(F.pmod(F.shiftrightunsigned("key", 44), F.lit(buckets)).cast("int").alias("bucket"), "key", "value", "n"))
-    found = dealt.groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInPandas(look_up, "source long, docs binary, sizes binary, sums binary")
-    found = found.groupBy("source").applyInPandas(add_up, "doc_id long, n_tokens long, score double, base double, known double")
-    base = F.sum("base") + F.sum("n_tokens") * float(np.log10(0.5 / total))
-    return found.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("known").cast("long").alias("n_known"), base.alias("base_score"),
-                                       (F.sum("score") + F.sum("n_tokens") * unknown).alias("score"))
+        head = rows[rows["ids"].str.len() > 0].iloc[0]
+        total = np.zeros((len(head["ids"]) // 8, 3))
+        for docs, more in zip(rows["docs"], rows["sums"]):
+            total[unpacked([docs], 4).astype(np.int64)] += np.frombuffer(more).reshape(-1, 3)
+        ids = pd.array(np.frombuffer(head["ids"], np.int64), "Int64")
+        ids[~np.frombuffer(head["named"], bool)] = pd.NA
+        n = unpacked([head["tokens"]], 4).astype(np.int64)
+        return pd.DataFrame({"doc_id": ids, "n_tokens": n, "n_known": total[:, 2].astype(np.int64), "base_score": total[:, 1] + n * base, "score": total[:, 0] + n * unknown})
+
+    dealt = "source long, bucket int, ids binary, named binary, tokens binary, docs binary, sizes binary, keys binary, sums binary"
+    texts = docs.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), F.col("doc_id").isNotNull().alias("named"), "text")
+    found = (texts.mapInPandas(deal, dealt).groupBy("bucket").cogroup(model.pairs.where(F.col("bucket") >= 0).drop("stats").groupBy("bucket"))
+             .applyInPandas(look_up, "source long, ids binary, named binary, tokens binary, docs binary, sums binary"))
+    return found.groupBy("source").applyInPandas(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """Score every document by a model learned from those that ``training`` picks."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = int(-(-size // BUCKET_BYTES)) or 1
-    model = learn(docs.where(training).select("text"), buckets)
-    return score_texts(docs, model, buckets).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    model = learn(docs.where(training).select("text"), -(-size // BUCKET_BYTES) or 1, -(-size // COMMON_BYTES) or 1, rows)
+    return score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 
 def score_documents_job(spark: SparkSession, folder: str) -> DataFrame:
