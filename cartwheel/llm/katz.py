@@ -44,7 +44,7 @@ COMMON_BYTES = 3 << 20
 #: Pairs of a word are dealt out one by one if it makes up one token in so many, as estimated from about ``SAMPLE`` texts.  This
 #: decides where counts are added up, not what they are.
 CROWDED, SAMPLE = 512, 4000
-#: Characters of text that a task handles at once when it deals out n-grams; four times as many when it counts them.
+#: Characters of text that a task handles at once when it deals out n-grams; twice as many when it counts them.
 PORTION = 4 << 20
 START, END = 1, 2
 PAIRS = "bucket int, ones binary, runs binary, twos binary, n binary, n_word binary, stats array<bigint>"
@@ -81,17 +81,19 @@ def sequences(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
-def packed(values: np.ndarray, width: int = 6) -> bytes:
-    """The lower bytes of each value, all first bytes first: those of small numbers compress to nothing."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+def packed(values: np.ndarray) -> bytes:
+    """As many bytes of each value as the largest one needs, after their number; all first bytes come first, so that those that are
+    mostly zero compress to nothing."""
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def unpacked(rows: pd.Series, width: int = 6) -> np.ndarray:
+def unpacked(rows: pd.Series | list[bytes]) -> np.ndarray:
     """The values of all rows in one array."""
     out = [np.zeros((0, 8), np.uint8)]
-    for data in rows:
-        out.append(np.zeros((len(data) // width, 8), np.uint8))
-        out[-1][:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    for data in filter(None, rows):
+        out.append(np.zeros(((len(data) - 1) // data[0], 8), np.uint8))
+        out[-1][:, :data[0]] = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1).T
     return np.concatenate(out).view("<u8").ravel()
 
 
@@ -103,15 +105,15 @@ def in_buckets(bucket: np.ndarray, one: np.ndarray, two: np.ndarray, n: np.ndarr
     out = []
     for a, b in zip(edge[:-1], edge[1:]):
         first = np.flatnonzero(np.concatenate(([True], one[a + 1:b] != one[a:b - 1])))
-        out.append((bucket[a], packed(one[a:b][first]), packed(np.diff(first, append=b - a), 4), packed(two[a:b]), packed(n[a:b], 8),
-                    packed(n_word[order][a:b], 8) if n_word is not None else b"", None))
+        out.append((bucket[a], packed(one[a:b][first]), packed(np.diff(first, append=b - a)), packed(two[a:b]), packed(n[a:b]),
+                    packed(n_word[order][a:b]) if n_word is not None else b"", None))
     return pd.DataFrame(out, columns=[c.split()[0] for c in PAIRS.split(", ")])
 
 
 def out_of_buckets(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
     """The arrays ``one``, ``two``, ``n`` and ``n_word`` of all rows."""
-    return (np.repeat(unpacked(rows["ones"]), unpacked(rows["runs"], 4).astype(np.int64)), unpacked(rows["twos"]),
-            unpacked(rows["n"], 8).astype(np.int64), unpacked(rows["n_word"], 8).astype(np.int64))
+    return (np.repeat(unpacked(rows["ones"]), unpacked(rows["runs"]).astype(np.int64)), unpacked(rows["twos"]),
+            unpacked(rows["n"]).astype(np.int64), unpacked(rows["n_word"]).astype(np.int64))
 
 
 def totals(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,7 +160,7 @@ def count_pairs(texts: DataFrame, layout: Layout, common: int) -> DataFrame:
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for rows in portions(batch["text"], 4 * PORTION):
+            for rows in portions(batch["text"], 2 * PORTION):
                 ids, bounds = sequences(batch["text"].iloc[rows])
                 here = np.delete(np.arange(1, len(ids)), bounds[1:-1] - 1)
                 keys = pair_key(ids[here - 1], ids[here])
@@ -240,7 +242,7 @@ class Model:
         """Log backoff weights of the common words, summed over all buckets."""
 
         def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for rows in batches:
+            for rows in (b.iloc[part] for b in batches for part in portions(b["twos"])):
                 before, word, n, n_word = out_of_buckets(rows)
                 at = place_in(before, self.words)
                 i = np.flatnonzero(at >= 0)
@@ -315,11 +317,11 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
             order = np.argsort(bucket, kind="stable")
             doc, bucket, ask = doc[order], bucket[order], keys[i][order]
             source = (TaskContext.get().partitionId() << 32) + k
-            out = [(source, source % layout.buckets, batch["doc_id"].to_numpy(np.int64).tobytes(), batch["named"].to_numpy(bool).tobytes(), packed(np.diff(bounds) - 1, 4), packed(np.arange(len(batch)), 4), b"", b"", done.tobytes())]
+            out = [(source, source % layout.buckets, batch["doc_id"].to_numpy(np.int64).tobytes(), batch["named"].to_numpy(bool).tobytes(), packed(np.diff(bounds) - 1), packed(np.arange(len(batch))), b"", b"", done.tobytes())]
             edge = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else [0]
             for a, b in zip(edge[:-1], edge[1:]):
                 first = np.flatnonzero(np.diff(doc[a:b], prepend=-1))
-                out.append((source, bucket[a], b"", b"", b"", packed(doc[a:b][first], 4), packed(np.diff(first, append=b - a), 4), packed(ask[a:b]), b""))
+                out.append((source, bucket[a], b"", b"", b"", packed(doc[a:b][first]), packed(np.diff(first, append=b - a)), packed(ask[a:b]), b""))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in dealt.split(", ")])
 
     def look_up(texts: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
@@ -331,7 +333,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         for i, row in enumerate(texts.itertuples(index=False)):
             if row.keys:
                 at = place_in(unpacked([row.keys]), low)
-                texts.at[i, "sums"] = sums(values[at], counts[at], np.concatenate(([0], np.cumsum(unpacked([row.sizes], 4).astype(np.int64))))).tobytes()
+                texts.at[i, "sums"] = sums(values[at], counts[at], np.concatenate(([0], np.cumsum(unpacked([row.sizes]).astype(np.int64))))).tobytes()
         return texts[["source", "ids", "named", "tokens", "docs", "sums"]]
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
@@ -339,10 +341,10 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         head = rows[rows["ids"].str.len() > 0].iloc[0]
         total = np.zeros((len(head["ids"]) // 8, 3))
         for docs, more in zip(rows["docs"], rows["sums"]):
-            total[unpacked([docs], 4).astype(np.int64)] += np.frombuffer(more).reshape(-1, 3)
+            total[unpacked([docs]).astype(np.int64)] += np.frombuffer(more).reshape(-1, 3)
         ids = pd.array(np.frombuffer(head["ids"], np.int64), "Int64")
         ids[~np.frombuffer(head["named"], bool)] = pd.NA
-        n = unpacked([head["tokens"]], 4).astype(np.int64)
+        n = unpacked([head["tokens"]]).astype(np.int64)
         return pd.DataFrame({"doc_id": ids, "n_tokens": n, "n_known": total[:, 2].astype(np.int64), "base_score": total[:, 1] + n * base, "score": total[:, 0] + n * unknown})
 
     dealt = "source long, bucket int, ids binary, named binary, tokens binary, docs binary, sizes binary, keys binary, sums binary"
