@@ -38,7 +38,7 @@ from cartwheel.tables import read_table
 #: Counts above this are taken as they are.
 DISCOUNTED = 5
 #: Bytes of text for each bucket.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 8 << 20
 #: Words and pairs are on every task's list if they occur at least once in so many bytes of text: fewer than half as many fit.
 COMMON_BYTES = 3 << 20
 #: Pairs of a word are dealt out one by one if it makes up one token in so many, as estimated from about ``SAMPLE`` texts.  This
@@ -321,7 +321,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
             edge = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else [0]
             for a, b in zip(edge[:-1], edge[1:]):
                 first = np.flatnonzero(np.diff(doc[a:b], prepend=-1))
-                out.append((source, bucket[a], b"", b"", b"", packed(doc[a:b][first]), packed(np.diff(first, append=b - a)), packed(ask[a:b]), b""))
+                out.append((source, bucket[a], b"", b"", b"", packed(doc[a:b][first]), packed(np.diff(first, append=b - a)), packed(ask[a:b] & _ID), b""))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in dealt.split(", ")])
 
     def look_up(texts: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
