@@ -44,8 +44,8 @@ COMMON_BYTES = 3 << 20
 #: Pairs of a word are dealt out one by one if it makes up one token in so many, as estimated from about ``SAMPLE`` texts.  This
 #: decides where counts are added up, not what they are.
 CROWDED, SAMPLE = 512, 4000
-#: Characters of text that a task handles at once when it deals out n-grams; twice as many when it counts them.
-PORTION = 4 << 20
+#: Characters of text that a task handles at once when it deals out n-grams; four times as many when it counts them.
+PORTION = 2 << 20
 START, END = 1, 2
 PAIRS = "bucket int, ones binary, runs binary, twos binary, n binary, n_word binary, stats array<bigint>"
 #: Buckets of rows that hold statistics, common words and common pairs.
@@ -160,7 +160,7 @@ def count_pairs(texts: DataFrame, layout: Layout, common: int) -> DataFrame:
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for rows in portions(batch["text"], 2 * PORTION):
+            for rows in portions(batch["text"], 4 * PORTION):
                 ids, bounds = sequences(batch["text"].iloc[rows])
                 here = np.delete(np.arange(1, len(ids)), bounds[1:-1] - 1)
                 keys = pair_key(ids[here - 1], ids[here])
@@ -317,7 +317,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
             order = np.argsort(bucket, kind="stable")
             doc, bucket, ask = doc[order], bucket[order], keys[i][order]
             source = (TaskContext.get().partitionId() << 32) + k
-            out = [(source, source % layout.buckets, batch["doc_id"].to_numpy(np.int64).tobytes(), batch["named"].to_numpy(bool).tobytes(), packed(np.diff(bounds) - 1), packed(np.arange(len(batch))), b"", b"", done.tobytes())]
+            out = [(source, source % layout.buckets, batch["doc_id"].to_numpy(np.int64).tobytes(), batch["named"].to_numpy(bool).tobytes(), packed(np.diff(bounds) - 1), packed(np.arange(len(batch))), b"", b"", done.T.tobytes())]
             edge = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else [0]
             for a, b in zip(edge[:-1], edge[1:]):
                 first = np.flatnonzero(np.diff(doc[a:b], prepend=-1))
@@ -333,7 +333,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         for i, row in enumerate(texts.itertuples(index=False)):
             if row.keys:
                 at = place_in(unpacked([row.keys]), low)
-                texts.at[i, "sums"] = sums(values[at], counts[at], np.concatenate(([0], np.cumsum(unpacked([row.sizes]).astype(np.int64))))).tobytes()
+                texts.at[i, "sums"] = sums(values[at], counts[at], np.concatenate(([0], np.cumsum(unpacked([row.sizes]).astype(np.int64))))).T.tobytes()
         return texts[["source", "ids", "named", "tokens", "docs", "sums"]]
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
@@ -341,7 +341,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         head = rows[rows["ids"].str.len() > 0].iloc[0]
         total = np.zeros((len(head["ids"]) // 8, 3))
         for docs, more in zip(rows["docs"], rows["sums"]):
-            total[unpacked([docs]).astype(np.int64)] += np.frombuffer(more).reshape(-1, 3)
+            total[unpacked([docs]).astype(np.int64)] += np.frombuffer(more).reshape(3, -1).T
         ids = pd.array(np.frombuffer(head["ids"], np.int64), "Int64")
         ids[~np.frombuffer(head["named"], bool)] = pd.NA
         n = unpacked([head["tokens"]]).astype(np.int64)
