@@ -24,8 +24,9 @@ from cartwheel.llm.graph import saved
 from cartwheel.tables import read_table
 
 WIDTH, SIMILARITY = 5, 0.8
-#: Differing bits of 64 up to which fingerprints are compared exactly: similarity 0.8 gives ten on average, with a deviation of three.
-RADIUS = 19
+#: Differing bits of 64 up to which fingerprints are compared exactly: similarity 0.8 gives ten on average, with a deviation of three,
+#: so about one pair in ten million at the threshold is missed.
+RADIUS = 24
 
 
 def text_words(text: Column | str) -> Column:

@@ -40,11 +40,11 @@ DISCOUNTED = 5
 #: Bytes of text for each bucket.
 BUCKET_BYTES = 8 << 20
 #: Words and pairs are on every task's list if they occur at least once in so many bytes of text: fewer than half as many fit.
-COMMON_BYTES = 3 << 20
+COMMON_BYTES = 12 << 20
 #: Pairs of a word are dealt out one by one if it makes up one token in so many, as estimated from about ``SAMPLE`` texts.  This
 #: decides where counts are added up, not what they are.
 CROWDED, SAMPLE = 512, 4000
-#: Characters of text that a task handles at once when it deals out n-grams; four times as many when it counts them.
+#: Characters of text that a task handles at once when it deals out n-grams; twice as many when it counts them.
 PORTION = 2 << 20
 START, END = 1, 2
 PAIRS = "bucket int, ones binary, runs binary, twos binary, n binary, n_word binary, stats array<bigint>"
@@ -160,7 +160,7 @@ def count_pairs(texts: DataFrame, layout: Layout, common: int) -> DataFrame:
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for rows in portions(batch["text"], 4 * PORTION):
+            for rows in portions(batch["text"], 2 * PORTION):
                 ids, bounds = sequences(batch["text"].iloc[rows])
                 here = np.delete(np.arange(1, len(ids)), bounds[1:-1] - 1)
                 keys = pair_key(ids[here - 1], ids[here])

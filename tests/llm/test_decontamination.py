@@ -47,3 +47,27 @@ def test_empty_tables(spark):
     docs = one.withColumnRenamed("item_id", "doc_id")
     assert benchmark_matches(docs, none).collect() == []
     assert benchmark_matches(docs.limit(0), one).collect() == []
+
+
+def test_no_pair_near_the_threshold_is_lost(spark):
+    """Items in which two neighbouring words are changed, which leaves a similarity just above 0.8."""
+    rng = random.Random(9)
+    items, docs = [], []
+    for i in range(400):
+        item = [f"w{rng.randrange(5000)}" for _ in range(64)]
+        changed = list(item)
+        at = rng.randrange(5, 50)
+        changed[at:at + 2] = "x", "y"
+        items.append((i, " ".join(item)))
+        docs.append((i, " ".join(changed)))
+    got = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    want = by_every_pair(docs, items)
+    assert len(want) > 350 and min(want.values()) < 0.83
+    assert {r.doc_id for r in got} == set(want)
+
+
+def by_every_pair(docs, items):
+    """Similarity of each document to the item of its number, where it is high enough."""
+    bag = lambda t: Counter(zip(*(t.split()[k:] for k in range(5))))
+    like = {d: sum((bag(t) & bag(i)).values()) / sum((bag(t) | bag(i)).values()) for (d, t), (_, i) in zip(docs, items)}
+    return {d: s for d, s in like.items() if s >= 0.8}
