@@ -3,7 +3,8 @@ passages, encode.
 
 Each stage takes the session, the documents that its predecessor kept, and the folder of tables with
 ``labels`` and ``benchmark``.  All but the last return the columns of the documents unchanged, so
-stages can be left out or run on their own; no stage changes a text.
+stages can be left out or run on their own; no stage changes a text.  Documents may lack an id or a text.
+Without labels no document is rejected for what it says, and without a benchmark nothing leaks.
 """
 
 from __future__ import annotations
@@ -25,23 +26,30 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_harmless(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     lexicon = toxicity.fit(docs, read_table(spark, folder, "labels"))
+    if lexicon.curve[1] == 0:  # the labels tell no texts apart
+        return docs
     return docs.where(toxicity.toxicity("text", lexicon)["score"] < 0.5)
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """Each document whole in ``row``, whatever its columns are called, and its id, or one made from its text, in ``doc_id``."""
+    return docs.select(jaccard.document_id().alias("doc_id"), F.struct("*").alias("row"))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document of the smallest id in each group of near duplicates.  Documents without an id
     take part under one made from their text.  Of rows that repeat an id, the one with the longest text stays."""
-    named = docs.withColumn("doc_id", jaccard.document_id())
-    kept = jaccard.near_documents(named).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    rows = docs.withColumn("kept_id", jaccard.document_id()).join(kept, "kept_id", "left_semi")
-    fullest = F.max(F.struct(F.length("text").alias("length"), F.struct(*docs.columns).alias("row")))
-    return rows.groupBy("kept_id").agg(fullest.alias("m")).select("m.row.*")
+    rows = identified(docs)
+    kept = jaccard.near_documents(rows.select("doc_id", "row.text")).where("doc_id = component_id").select("doc_id")
+    fullest = F.max(F.struct(F.length("row.text").alias("length"), "row")).alias("m")
+    return rows.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(fullest).select("m.row.*")
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = decontamination.benchmark_matches(docs, read_table(spark, folder, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item.  Documents without an id are searched like all others."""
+    rows = identified(docs)
+    leaks = decontamination.benchmark_matches(rows.select("doc_id", "row.text"), read_table(spark, folder, "benchmark")).select("doc_id")
+    return rows.join(leaks, "doc_id", "left_anti").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
