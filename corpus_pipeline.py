@@ -46,9 +46,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item.  Documents without an id are searched like all others."""
+    """Drop documents that hold a benchmark item.  Documents without an id are searched like all others.
+    Items of fewer than five words are no reason to drop a text: clean ones hold them by chance."""
     rows = identified(docs)
-    leaks = decontamination.benchmark_matches(rows.select("doc_id", "row.text"), read_table(spark, folder, "benchmark")).select("doc_id")
+    leaks = decontamination.benchmark_matches(rows.select("doc_id", "row.text"), read_table(spark, folder, "benchmark").where(
+        F.size(decontamination.text_words("text")) >= decontamination.WIDTH)).select("doc_id")
     return rows.join(leaks, "doc_id", "left_anti").select("row.*")
 
 

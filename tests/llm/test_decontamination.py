@@ -11,13 +11,14 @@ from cartwheel.llm.decontamination import benchmark_matches
 
 def by_every_window(docs, items):
     words = lambda t: re.findall(r"[^\W_]+", (t or "").lower())
-    bag = lambda w: Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4))
+    bag = lambda w, n: Counter(tuple(w[i:i + n]) for i in range(len(w) - n + 1))
     found = set()
     for d, text, *_ in docs:
         for i, item in items:
-            target = bag(words(item))
+            n = min(5, len(words(item)))
+            target = bag(words(item), n) if n else None
             for at in range(len(words(text))):
-                window = bag(words(text)[at:at + len(words(item))])
+                window = bag(words(text)[at:at + len(words(item))], n)
                 if target and sum((window & target).values()) >= 0.8 * sum((window | target).values()):
                     found.add((d, i))
     return found
@@ -36,7 +37,7 @@ def test_finds_exact_and_near_passages_only(spark):
             docs.append((len(docs), " ".join(text(37 + k) + version + text(90)).upper().replace(" W", ",\n w", 9)))
     docs.append((len(docs), " ".join(items[0] * 3)))
     docs = [(i, t, "x", 0) for i, t in docs]
-    bench = [(i, " ".join(w)) for i, w in enumerate(items)] + [(77, " ".join(items[2])), (78, None), (79, "too short")]
+    bench = [(i, " ".join(w)) for i, w in enumerate(items)] + [(77, " ".join(items[2])), (78, None), (79, "too short"), (80, "W7"), (81, "a b"), (82, "B"), (83, "?!")]
     got = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string, item_id string, words int"), spark.createDataFrame(bench, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in got} == by_every_window(docs, bench)
     assert len(got) == len({(r.doc_id, r.item_id) for r in got}) > 15
