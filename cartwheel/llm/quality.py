@@ -1,8 +1,8 @@
 """Text quality by a factorisation machine.
 
-A document's features are its words, hashed into buckets, and one bin for each statistic of its
-structure and for its stated length.  Every feature has a weight and a short factor vector, and any
-two features interact by the product of their vectors.  The sum over all pairs is half of (square of
+A document's features are its distinct words, hashed into buckets and valued by how often they occur, and
+one bin for each statistic of its structure and for its stated length.  Every feature has a weight and a short
+factor vector, and any two different features interact by the product of their vectors.  The sum over all pairs is half of (square of
 sums minus sum of squares), so scoring takes time linear in the words.
 
 Null and empty texts have structure bins only and get a score like any other.  Without labelled
@@ -34,9 +34,24 @@ def _share(x, n):
     return x / np.maximum(n, 1)
 
 
-def features(texts: pd.Series, n_chars: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word buckets of all texts in one array, where each text begins and ends in it, and a row of
-    structure statistics for each text."""
+@dataclass
+class Features:
+    """Distinct word ``buckets`` of all texts in one array with the ``value`` of each, text ``i`` owning
+    ``bounds[i]:bounds[i + 1]``, and a row of structure statistics for each text."""
+
+    buckets: np.ndarray
+    value: np.ndarray
+    bounds: np.ndarray
+    stats: np.ndarray
+
+    def rows(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Buckets, values and bounds of some of the texts."""
+        own = [slice(self.bounds[r], self.bounds[r + 1]) for r in rows]
+        return (np.concatenate([self.buckets[o] for o in own]), np.concatenate([self.value[o] for o in own]),
+                np.concatenate(([0], np.cumsum(self.bounds[rows + 1] - self.bounds[rows]))))
+
+
+def features(texts: pd.Series, n_chars: pd.Series) -> Features:
     words = split_words(texts)
     sizes, n = np.diff(words.bounds), len(texts)
     kinds = np.array([np.bincount(_KIND[np.frombuffer((t or "").encode(), np.uint8)], minlength=6) for t in texts]).reshape(n, 6)
@@ -49,7 +64,10 @@ def features(texts: pd.Series, n_chars: pd.Series) -> tuple[np.ndarray, np.ndarr
         np.log1p(size), np.log1p(np.where(np.isnan(stated), size, np.maximum(stated, 0))),
         _share(kinds[:, 0], kinds[:, 0] + kinds[:, 1]), _share(kinds[:, 2], size), _share(kinds[:, 3], size),
         _share(kinds[:, 5], size), _share(kinds[:, 5], sizes), _share(size, sizes), _share(distinct, sizes), _share(repeats, sizes)])
-    return (words.hashes % np.uint64(BUCKETS)).astype(np.int32), words.bounds, stats
+    owner = np.repeat(np.arange(n), sizes)
+    seen, count = np.unique(owner * BUCKETS + (words.hashes % np.uint64(BUCKETS)).astype(np.int64), return_counts=True)
+    owner = seen // BUCKETS
+    return Features((seen % BUCKETS).astype(np.int32), count / np.sqrt(sizes[owner]), np.searchsorted(owner, np.arange(n + 1)), stats)
 
 
 @dataclass
@@ -62,62 +80,59 @@ class Machine:
     factors: np.ndarray
     edges: np.ndarray
 
-    def inputs(self, buckets: np.ndarray, bounds: np.ndarray, stats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bin features of each text, and the value that each of its words has."""
-        bins = np.column_stack([BUCKETS + k * (BINS + 1) + np.searchsorted(self.edges[k], stats[:, k], side="right")
+    def bins(self, stats: np.ndarray) -> np.ndarray:
+        """The feature that each statistic of each text falls into."""
+        return np.column_stack([BUCKETS + k * (BINS + 1) + np.searchsorted(self.edges[k], stats[:, k], side="right")
                                 for k in range(stats.shape[1])]).reshape(len(stats), stats.shape[1])
-        return bins, 1 / np.sqrt(np.maximum(np.diff(bounds), 1))
 
-    def raw(self, buckets, bounds, bins, value) -> tuple[np.ndarray, np.ndarray]:
+    def raw(self, buckets: np.ndarray, value: np.ndarray, bounds: np.ndarray, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The machine's output, and the sums of factors that its gradient needs again."""
         total = lambda x: np.diff(np.concatenate(([0.0], np.cumsum(x)))[bounds])
-        out = self.bias + total(self.weights[buckets]) * value + self.weights[bins].sum(1)
-        sums = np.empty((len(value), FACTORS))
+        out = self.bias + total(self.weights[buckets] * value) + self.weights[bins].sum(1)
+        sums = np.empty((len(bins), FACTORS))
         for f in range(FACTORS):
-            v, b = self.factors[f][buckets], self.factors[f][bins]
-            sums[:, f] = total(v) * value + b.sum(1)
-            out += 0.5 * (sums[:, f] ** 2 - total(v * v) * value ** 2 - (b * b).sum(1))
+            v, b = self.factors[f][buckets] * value, self.factors[f][bins]
+            sums[:, f] = total(v) + b.sum(1)
+            out += 0.5 * (sums[:, f] ** 2 - total(v * v) - (b * b).sum(1))
         return out, sums
 
     def score(self, texts: pd.Series, n_chars: pd.Series) -> np.ndarray:
         out = [np.zeros(0)]
         for rows in portions(texts):
-            buckets, bounds, stats = features(texts.iloc[rows], n_chars.iloc[rows])
-            out.append(self.raw(buckets, bounds, *self.inputs(buckets, bounds, stats))[0])
+            x = features(texts.iloc[rows], n_chars.iloc[rows])
+            out.append(self.raw(x.buckets, x.value, x.bounds, self.bins(x.stats))[0])
         return 1 / (1 + np.exp(-np.clip(np.concatenate(out), -30, 30)))
 
 
-def train(y: np.ndarray, buckets: np.ndarray, bounds: np.ndarray, stats: np.ndarray, steps: int = 1500, batch: int = 64, rate: float = 0.02, decay: float = 1e-4) -> Machine:
+def train(y: np.ndarray, x: Features, steps: int = 1500, batch: int = 64, rate: float = 0.02, decay: float = 1e-4) -> Machine:
     """Fit on the logistic loss by whole passes that make at least ``steps`` mini-batches, with a step
     size for each weight from its own past gradients."""
-    edges = np.quantile(stats, np.linspace(0, 1, BINS + 1)[1:], axis=0).T if len(y) else np.zeros((stats.shape[1], BINS))
+    edges = np.quantile(x.stats, np.linspace(0, 1, BINS + 1)[1:], axis=0).T if len(y) else np.zeros((x.stats.shape[1], BINS))
     size, rng = BUCKETS + len(edges) * (BINS + 1), np.random.default_rng(7)
     share = (y.sum() + 1) / (len(y) + 2)
     m = Machine(float(np.log(share / (1 - share))), np.zeros(size), rng.normal(0, 0.02, (FACTORS, size)), edges)
     if len(np.unique(y)) < 2:
         return m if len(y) else Machine(0.0, m.weights, 0 * m.factors, edges)
-    bins, value = m.inputs(buckets, bounds, stats)
+    bins = m.bins(x.stats)
     past = [np.full(size, 1e-6) for _ in range(FACTORS + 1)]
 
-    def step(x, gradient, seen):
+    def step(weights, gradient, seen):
         seen += gradient ** 2
-        x -= rate * gradient / np.sqrt(seen)
+        weights -= rate * gradient / np.sqrt(seen)
 
     for _ in range(-(-steps * batch // len(y))):
         order = rng.permutation(len(y))
         for at in range(0, len(y), batch):
             rows = order[at:at + batch]
-            mine = np.concatenate([buckets[bounds[r]:bounds[r + 1]] for r in rows])
-            ends = np.concatenate(([0], np.cumsum(bounds[rows + 1] - bounds[rows])))
-            out, sums = m.raw(mine, ends, bins[rows], value[rows])
+            mine, value, ends = x.rows(rows)
+            out, sums = m.raw(mine, value, ends, bins[rows])
             error = (1 / (1 + np.exp(-np.clip(out, -30, 30))) - y[rows]) / len(rows)
-            owner, flat = np.repeat(np.arange(len(rows)), np.diff(ends)), bins[rows].ravel()
-            each = np.repeat(np.arange(len(rows)), bins.shape[1])
-            feature = np.concatenate((mine, flat))
-            x, row = np.concatenate((value[rows][owner], np.ones(len(flat)))), np.concatenate((owner, each))
-            pull = error[row] * x
+            flat = bins[rows].ravel()
+            row = np.concatenate((np.repeat(np.arange(len(rows)), np.diff(ends)), np.repeat(np.arange(len(rows)), bins.shape[1])))
+            feature, value = np.concatenate((mine, flat)), np.concatenate((value, np.ones(len(flat))))
+            pull = error[row] * value
             for f in range(FACTORS):
-                gradient = np.bincount(feature, pull * (sums[row, f] - m.factors[f][feature] * x), size)
+                gradient = np.bincount(feature, pull * (sums[row, f] - m.factors[f][feature] * value), size)
                 step(m.factors[f], gradient + decay * m.factors[f] * (gradient != 0), past[f + 1])
             gradient = np.bincount(feature, pull, size)
             step(m.weights, gradient + decay * m.weights * (gradient != 0), past[0])
@@ -130,13 +145,17 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Machin
 
     def extract(batches):
         for b in (b.iloc[rows] for b in batches for rows in portions(b["text"])):
-            buckets, bounds, stats = features(b["text"], b["n_chars"])
-            yield pd.DataFrame({"y": b["y"], "words": [buckets[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:])], "stats": list(stats)})
-
-    got = training_rows(docs, labels, "quality", rows).select("y", "text", "n_chars").mapInPandas(extract, "y int, words binary, stats array<double>").toPandas()
+            x = features(b["text"], b["n_chars"])
+            own = [slice(i, j) for i, j in zip(x.bounds[:-1], x.bounds[1:])]
+            yield pd.DataFrame({"y": b["y"], "words": [x.buckets[o].tobytes() for o in own], "value": [x.value[o].tobytes() for o in own], "stats": list(x.stats)})
+
+    got = (training_rows(docs, labels, "quality", rows).select("y", "text", "n_chars")
+           .mapInPandas(extract, "y int, words binary, value binary, stats array<double>").toPandas())
+    if not len(got):
+        return train(np.zeros(0), features(pd.Series([], dtype=object), pd.Series([], dtype=float)))
     words = [np.frombuffer(w, np.int32) for w in got["words"]]
-    return train(got["y"].to_numpy(float), np.concatenate([np.zeros(0, np.int32), *words]), np.cumsum([0] + [len(w) for w in words]),
-                 np.array(got["stats"].tolist()).reshape(len(got), -1) if len(got) else features(pd.Series([""]), pd.Series([0]))[2][:0])
+    return train(got["y"].to_numpy(float), Features(np.concatenate(words), np.concatenate([np.frombuffer(v) for v in got["value"]]),
+                                                    np.cumsum([0] + [len(w) for w in words]), np.array(got["stats"].tolist())))
 
 
 def quality_score(text: Column | str, n_chars: Column | str, model: Machine) -> Column:
