@@ -57,7 +57,7 @@ def to_record(page_id: int, url: str | None, payload: bytes | None, size: int, s
 
 
 def from_records(frame: bytes) -> Iterator[tuple]:
-    """The records of a decompressed frame; content that does not match its digest is an error."""
+    """The records of a decompressed frame, or of a part that begins and ends with a record; content that does not match its digest is an error."""
     at = 0
     while at < len(frame):
         body = frame.index(b"\r\n\r\n", at) + 4
@@ -151,8 +151,8 @@ def write_bundles(pages: DataFrame, folder: str, least: int = 0, date: str = "19
 
 
 def read_bundles(index: DataFrame, folder: str) -> DataFrame:
-    """All records in the frames that ``index`` names: pass the whole index, or the rows of some
-    pages to decompress their frames only."""
+    """The records that ``index`` names, each cut out of its frame by offset and length: pass the whole
+    index, or the rows of some pages to read these only."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = _store(folder)
@@ -160,16 +160,17 @@ def read_bundles(index: DataFrame, folder: str) -> DataFrame:
             for name, rows in batch.groupby("bundle"):
                 with store.open_input_file(f"{path}/{name}") as file:
                     places = seek_table(file)
-                    for frame in rows["frame"]:
+                    for frame, wanted in rows.groupby("frame"):
                         file.seek(places[frame][0])
-                        records = list(from_records(zstandard.decompress(file.read(places[frame][1]))))
+                        plain = zstandard.decompress(file.read(places[frame][1]))
+                        records = [r for at, size in zip(wanted["record_offset"], wanted["record_length"]) for r in from_records(plain[at:at + size])]
                         found = pd.DataFrame(records, columns=[c.split()[0] for c in RECORD.split(", ")])
                         yield found.assign(refers_to=pd.array([r[2] for r in records], "Int64"))
 
-    frames = index.select("bundle", "frame").distinct()
-    # a frame's row is tiny and its content is not, so tasks are dealt by content
-    tasks = frames.count() * FRAME_BYTES // TASK_BYTES + index.sparkSession.sparkContext.defaultParallelism
-    return frames.repartition(tasks, "bundle", "frame").mapInPandas(read, RECORD)
+    # an index row is tiny and its record is not, so tasks are dealt by content
+    tasks = (index.agg(F.sum("record_length")).first()[0] or 0) // TASK_BYTES + index.sparkSession.sparkContext.defaultParallelism
+    places = index.select("bundle", "frame", "record_offset", "record_length")
+    return places.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame", "record_offset").mapInPandas(read, RECORD)
 
 
 def archive_pages_job(spark: SparkSession, folder: str) -> DataFrame:

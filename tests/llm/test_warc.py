@@ -50,5 +50,11 @@ def test_one_record_by_its_place(spark, scratch_dir):
     assert [(r[0], r[1], r[-1]) for r in warc.from_records(record)] == [(33, "response", b"page 33")]
 
 
+def test_only_the_records_asked_for(spark, scratch_dir):
+    folder, index, _ = archived(spark, [(i, None, f"page {i % 40}", 0) for i in range(50)], scratch_dir, "some")
+    got = warc.read_bundles(index.where("page_id in (3, 33, 45)"), folder).collect()
+    assert sorted((r.page_id, r.refers_to, r.payload and bytes(r.payload)) for r in got) == [(3, 43, None), (33, None, b"page 33"), (45, None, b"page 5")]
+
+
 def test_no_pages(spark, scratch_dir):
     assert archived(spark, [], scratch_dir, "three")[2] == {}
