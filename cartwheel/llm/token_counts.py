@@ -28,16 +28,19 @@ START = "▁"
 
 
 def read_pieces(path: str | None = None) -> dict[str, float]:
-    """Log-probabilities of the pieces in a vocabulary file, by Zipf's law over their order in it.
+    """Log-probabilities of the pieces in a vocabulary file: its own scores if it is a unigram model.  The
+    scores of a merge vocabulary only number its pieces; they get probabilities by Zipf's law over that order.
     ``path`` is the file or the folder that holds ``piece_bpe_32k.model``; by default the folder
     that TOKENIZER_DIR names."""
     path = path or os.environ["TOKENIZER_DIR"]
     file = os.path.join(path, "piece_bpe_32k.model") if os.path.isdir(path) else path
     vocab = sentencepiece.SentencePieceProcessor(model_file=file)
-    pieces = [vocab.id_to_piece(i) for i in range(vocab.get_piece_size())
-              if not (vocab.is_control(i) or vocab.is_unknown(i) or vocab.is_byte(i))]
-    total = math.log(sum(1 / (r + 1) for r in range(len(pieces))))
-    return {piece: -math.log(r + 1) - total for r, piece in enumerate(pieces)}
+    scores = {vocab.id_to_piece(i): vocab.get_score(i) for i in range(vocab.get_piece_size())
+              if not (vocab.is_control(i) or vocab.is_unknown(i) or vocab.is_byte(i))}
+    if any(score != round(score) for score in scores.values()):
+        return scores
+    total = math.log(sum(1 / (r + 1) for r in range(len(scores))))
+    return {piece: -math.log(r + 1) - total for r, piece in enumerate(scores)}
 
 
 def terminal_counts(words: list[str], scores: dict[str, float]) -> list[int]:
