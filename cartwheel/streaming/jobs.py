@@ -193,6 +193,20 @@ def read_messages_avro(spark: SparkSession, output: str) -> DataFrame:
 
 # Revenue by day from two streams ----------------------------------------------------------
 
+def new_revenue(rows: DataFrame) -> DataFrame:
+    """What the ``new`` ones among order and line rows add to each day: ``cents`` of lines that now have their order, and
+    ``order_count`` of orders that now have a line."""
+    cents = F.coalesce(F.col("cents"), F.lit(0)).cast("decimal(38,0)")
+    lines = rows.where("is_line").groupBy("order_id").agg(
+        F.sum(cents).alias("all_cents"), F.sum(F.when(F.col("new"), cents)).alias("new_cents"), F.every("new").alias("first_lines"))
+    orders = rows.where("NOT is_line").select("order_id", "order_date", "new")
+    # an earlier order has had its earlier lines counted; without new lines nothing changes
+    matched = orders.join(lines, "order_id").where(F.col("new") | F.col("new_cents").isNotNull())
+    return matched.groupBy("order_date").agg(
+        F.sum(F.when(F.col("new"), F.col("all_cents")).otherwise(F.col("new_cents"))).cast("decimal(38,0)").alias("cents"),
+        F.sum((F.col("new") | F.col("first_lines")).cast("int")).alias("order_count"))
+
+
 def start_revenue_by_day(spark: SparkSession, orders_path: str, items_path: str, output: str, checkpoint: str,
                          once: bool = True, interval: str = "1 minute",
                          max_files: int = MAX_FILES_PER_BATCH,
@@ -200,34 +214,37 @@ def start_revenue_by_day(spark: SparkSession, orders_path: str, items_path: str,
     """Keep a day table of revenue and orders with lines current while orders and lines arrive as
     two streams.
 
-    Two stream-stream inner joins on the order id run in one query: all lines with their orders
-    (revenue), and the first line of each order (lines deduplicated on the order id) with its
-    order, which fires exactly once per order that gets a line (the order count).  A line may
-    precede its order by any amount, so both sides stay in the join state.  Every micro-batch
-    writes a new version of the day table under ``days/batch=<id>``: the newest committed version
-    before it plus its own rows, one row per day.  A replay replaces its own version, so a restart
-    after a failure leaves no double count.
+    A line may precede its order by any amount, so every row is kept: each micro-batch saves its own
+    under ``rows/batch=<id>`` and is matched with the saved ones in the range of its order ids, which
+    Parquet finds by its statistics.  Memory holds no earlier rows.  An order counts once, with its
+    first line.  Every micro-batch writes a new version of the day table under ``days/batch=<id>``:
+    the newest committed version before it plus its own part, one row per day.  A replay replaces
+    its own rows and version, so a restart after a failure leaves no double count.
     """
     orders = read_stream(spark, "retail_orders", orders_path, max_files).select(
-        "order_id", order_day("order_date").alias("order_date"))
+        F.lit(False).alias("is_line"), "order_id", order_day("order_date").alias("order_date"), F.lit(None).cast("bigint").alias("cents"))
     items = read_stream(spark, "order_items", items_path, max_files).select(
-        F.col("order_item_order_id").alias("order_id"), "order_item_subtotal")
-    revenue = items.join(orders, "order_id").select(
-        "order_date", to_cents("order_item_subtotal").alias("cents"), F.lit(0).alias("new_orders"))
-    firsts = items.select("order_id").dropDuplicates(["order_id"]).join(orders, "order_id").select(
-        "order_date", F.lit(0).cast("bigint").alias("cents"), F.lit(1).alias("new_orders"))
-    events = revenue.unionByName(firsts)
+        F.lit(True).alias("is_line"), F.col("order_item_order_id").alias("order_id"), F.lit(None).cast("date").alias("order_date"),
+        to_cents("order_item_subtotal").alias("cents"))
+    events = orders.unionByName(items)
     root = output.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        added = batch.groupBy("order_date").agg(F.sum(F.col("cents").cast("decimal(38,0)")).alias("cents"), F.sum("new_orders").alias("order_count"))
+        own = _batch_path(f"{root}/rows", batch_id)
+        batch.write.mode("overwrite").parquet(own)
+        read = lambda *paths: spark.read.schema(batch.schema).parquet(*paths)
+        low, high = read(own).agg(F.min("order_id"), F.max("order_id")).first()
+        rows = read(own).withColumn("new", F.lit(True))
+        if saved := [path for k, path in _committed_paths(spark, f"{root}/rows").items() if k < batch_id]:
+            rows = rows.unionByName(read(*saved).where(F.col("order_id").between(low, high)).withColumn("new", F.lit(False)))
+        added = new_revenue(rows)
         earlier = {k: path for k, path in _committed_paths(spark, f"{root}/days").items() if k < batch_id}
         if earlier:
             before = spark.read.parquet(earlier[max(earlier)])
             added = (before.unionByName(added).groupBy("order_date")
                      .agg(F.sum("cents").alias("cents"), F.sum("order_count").alias("order_count")))
-        added.write.mode("overwrite").parquet(f"{root}/days/batch={batch_id}")
+        added.write.mode("overwrite").parquet(_batch_path(f"{root}/days", batch_id))
 
     w = events.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(spark, w, once, interval, state_partitions)

@@ -68,6 +68,21 @@ def test_revenue_by_day_from_two_streams_equals_the_batch_job(spark, scratch_dir
                      [tuple(r) for r in want.collect()])
 
 
+def test_revenue_stream_holds_no_rows_in_memory(spark, scratch_dir):
+    root = fresh(scratch_dir, "stateless")
+    # lines before their order, an order before its lines, and one that gets more lines later
+    waves = [([(1, "2022-01-01", 1, None), (3, "2022-01-02", 1, None)], [(1, 1, 1, 1, Decimal("1.10"), None), (2, 2, 1, 1, Decimal("2.20"), None)]),
+             ([(2, "2022-01-01", 1, None)], [(3, 1, 1, 1, Decimal("4.40"), None), (4, 3, 1, 1, Decimal("8.80"), None), (5, 9, 1, 1, Decimal("1.00"), None)])]
+    for orders, items in waves:
+        drop(spark, orders, "retail_orders", root + "/orders")
+        drop(spark, items, "order_items", root + "/items")
+        query = jobs.start_revenue_by_day(spark, root + "/orders", root + "/items", root + "/out", root + "/cp")
+        jobs.run_to_end(query)
+        assert query.lastProgress.stateOperators == []
+    assert sorted((str(r.order_date), r.revenue, r.order_count) for r in jobs.read_revenue_by_day(spark, root + "/out").collect()) == [
+        ("2022-01-01", Decimal("7.70"), 2), ("2022-01-02", Decimal("8.80"), 1)]
+
+
 def test_hourly_ratings_count_late_rows_in_their_own_hour(spark, scratch_dir):
     root = fresh(scratch_dir, "ratings")
     base = 1_650_000_000
