@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Rows of a table that one task counts at a time: it holds each different one in memory.
+ROWS_PER_TASK = 500_000
+
+
 def differing_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
     """Rows that one table holds more often than the other: ``side`` ('missing' from the copy, or 'extra' in it), ``times`` and the
     ``row``.
@@ -30,9 +34,15 @@ def compare_tables(pairs: Mapping[str, tuple[DataFrame, DataFrame]], differences
     for name, (source, copy) in pairs.items():
         path = f"{differences.rstrip('/')}/{name}"
         found = differing_rows(source, copy)
-        found.write.mode("errorifexists").parquet(path)
+        spark, source_rows = source.sparkSession, source.count()
+        partitions = spark.conf.get("spark.sql.shuffle.partitions")
+        # more partitions for a larger table, so that a task's share stays the same
+        spark.conf.set("spark.sql.shuffle.partitions", str(max(int(partitions), -(-source_rows // ROWS_PER_TASK))))
+        try:
+            found.write.mode("errorifexists").parquet(path)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
         total = lambda side: F.coalesce(F.sum(F.when(F.col("side") == side, F.col("times"))), F.lit(0)).alias(f"{side}_rows")
-        rows = lambda df: df.agg(F.count(F.lit(1))).scalar()
-        out.append(source.sparkSession.read.schema(found.schema).parquet(path).agg(total("missing"), total("extra"))
-                   .select(F.lit(name).alias("table_name"), rows(source).alias("source_rows"), rows(copy).alias("copy_rows"), "missing_rows", "extra_rows"))
+        out.append(spark.read.schema(found.schema).parquet(path).agg(total("missing"), total("extra"))
+                   .select(F.lit(name).alias("table_name"), F.lit(source_rows).cast("bigint").alias("source_rows"), copy.agg(F.count(F.lit(1))).scalar().alias("copy_rows"), "missing_rows", "extra_rows"))
     return reduce(DataFrame.unionByName, out)

@@ -179,3 +179,16 @@ def test_merges_keep_the_highest_version(spark, scratch_dir):
     assert rows() == [(-3, "new", 0), (1, "done", 9), *want[2:]]
     # ranges without a change are not written again
     assert not any("part=2" in path for path in map(str, os.listdir(f"{table.root}/batch=000000100")))
+
+
+def test_a_large_comparison_is_split_into_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("cartwheel.sources.compare.ROWS_PER_TASK", 10)
+    before = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        source, path = spark.range(1000), f"{scratch_dir}/large-comparison"
+        assert [tuple(r) for r in compare_tables({"t": (source, source.limit(0))}, path).collect()] == [("t", 1000, 0, 1000, 0)]
+        assert len(spark.read.parquet(f"{path}/t").inputFiles()) > 50
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before["spark.sql.shuffle.partitions"]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before["spark.sql.adaptive.coalescePartitions.enabled"])
