@@ -42,7 +42,7 @@ class PerfectHash:
 
     def __init__(self, keys: list[bytes]):
         self.n = n = max(1, len(keys))
-        self.buckets = max(1, n // 4)
+        self.buckets = n  # with fewer, the last buckets of several keys find few free slots, and the search takes long
         self.shift = [0] * self.buckets
         self.slots: list[bytes | None] = [None] * n
         by_bucket: dict[int, list[tuple[int, bytes]]] = {}
@@ -143,7 +143,8 @@ def read_ranks(path: str | None = None) -> bytes:
 
 def encode(text: Column | str, rank_file: bytes) -> Column:
     """Token ids of a text column, as ``array<int>``.  The rank file travels with the tasks; it is
-    as large as the vocabulary, whatever the input."""
+    as large as the vocabulary, whatever the input.  Texts are encoded once, however many columns
+    are derived from the ids."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
@@ -152,7 +153,8 @@ def encode(text: Column | str, rank_file: bytes) -> Column:
         bounds = np.cumsum([0] + [len(x) for x in each], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(each) if each else np.zeros(0, np.int32)))
 
-    return ids(text)
+    # Spark copies a deterministic function into every expression that uses its column
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column | str, rank_file: bytes) -> Column:

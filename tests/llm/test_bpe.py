@@ -42,6 +42,11 @@ def test_digests_of_a_folder(spark, public):
         assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
 
 
+def test_each_text_is_encoded_once(spark, capsys):
+    bpe.token_digests_job(spark, data_dir("sf0.001")).explain()
+    assert capsys.readouterr().out.count("ids(coalesce(text") == 1
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.encode_documents(empty, bpe.read_ranks()).collect() == []
