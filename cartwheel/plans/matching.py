@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FIELDS = ("customer_fname", "customer_lname", "customer_street", "customer_city", "customer_state", "customer_zipcode")
@@ -20,16 +20,21 @@ def spellings(name: Column) -> Column:
     return F.when(F.length(name) > 1, F.array_union(F.array(name), shorter)).otherwise(F.array(name))
 
 
-def _keyed(people: DataFrame, record: str) -> DataFrame:
-    """A row for each key under which a person can be met: a place together with a spelling of the last name, or with the first."""
-    clean = people.select(F.col(record).alias(record), *[F.nullif(F.upper(F.trim(c)), F.lit("")).alias(c) for c in FIELDS])
+def _cleaned(people: DataFrame, record: str) -> DataFrame:
+    """The fields in capitals, null where blank, and a ``row`` number made from the content."""
+    clean = people.select(record, *[F.nullif(F.upper(F.trim(c)), F.lit("")).alias(c) for c in FIELDS])
+    return clean.withColumn("row", F.xxhash64(record, *[F.coalesce(c, F.lit("")) for c in FIELDS]))
+
+
+def _keys(clean: DataFrame, row: str) -> DataFrame:
+    """Each key under which a row can be met: a place together with a spelling of the last name, or with the first."""
     first, last, street, city, state, postcode = (F.col(c) for c in FIELDS)
     # xxhash64 passes over nulls, so a key that lacks a part is left out; a whole town is shared by many, so it takes both names
     key = lambda number, *parts: F.when(F.concat(*parts).isNotNull(), F.xxhash64(F.lit(number), *parts))
     names = F.coalesce(spellings(last), F.array().cast("array<string>"))
     keys = F.concat(F.transform(names, lambda n: key(1, n, postcode)), F.transform(names, lambda n: key(2, n, first, city, state)),
                     F.array(key(3, first, street), key(4, first, postcode)))
-    return clean.withColumn("key", F.explode(F.array_distinct(F.array_compact(keys))))
+    return clean.select(F.col("row").alias(row), F.explode(F.array_distinct(F.array_compact(keys))).alias("key"))
 
 
 def evidence() -> Column:
@@ -49,14 +54,19 @@ def match_customers(listed: DataFrame, customers: DataFrame) -> DataFrame:
     and place, never across whole tables.  A pair needs enough evidence and must be the best one for both sides; a record that
     fits two customers equally well gets none.
     """
-    # the pair's fields travel with the key, so no table is read or shuffled again to compare them
-    pairs = (_keyed(listed, "record_id").alias("a").join(_keyed(customers, "customer_id").alias("b"), F.col("a.key") == F.col("b.key"))
+    a, b = _cleaned(listed, "record_id"), _cleaned(customers, "customer_id")
+    # a person has many keys, so only row numbers travel with them; the fields are fetched once for each pair
+    # (merged, not broadcast: Spark expects the keys to be no larger than the people, and they are many times as many)
+    met = _keys(a, "a_row").join(_keys(b, "b_row").hint("merge"), "key").select("a_row", "b_row").distinct()
+    pairs = (met.join(a.alias("a"), F.col("a_row") == F.col("a.row")).join(b.alias("b"), F.col("b_row") == F.col("b.row"))
              .select("a.record_id", "b.customer_id", evidence().alias("score")).where(F.col("score") >= ENOUGH).distinct())
 
-    def clear(df: DataFrame, one: str, other: str) -> DataFrame:
-        """Each ``one`` with its best ``other``, unless two are equally good."""
-        best = df.groupBy(one).agg(F.max(F.struct("score", other)).alias("m"), F.max(F.struct("score", -F.col(other))).alias("n"))
-        return best.where(F.col(f"m.{other}") == -F.col("n.col2")).select(one, f"m.{other}")
+    def clear(one: str, other: str) -> Column:
+        """Whether the pair holds the best ``other`` for its ``one``, and no second one is equally good."""
+        by = Window.partitionBy(one)
+        largest, smallest = F.max(F.struct("score", other)).over(by), F.max(F.struct("score", (-F.col(other)).alias(other))).over(by)
+        return (F.struct("score", other) == largest) & (largest[other] == -smallest[other])
 
-    found = clear(pairs, "record_id", "customer_id").join(clear(pairs, "customer_id", "record_id"), ["record_id", "customer_id"])
+    found = (pairs.withColumn("for_record", clear("record_id", "customer_id")).withColumn("for_customer", clear("customer_id", "record_id"))
+             .where("for_record AND for_customer").select("record_id", "customer_id"))
     return listed.select("record_id").join(found, "record_id", "left")

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from cartwheel.plans.matching import match_customers
+from cartwheel.plans.matching import FIELDS, match_customers
 from cartwheel.sources.history import SnapshotHistory
 
 DAYS = [datetime.date(2024, 1, d) for d in range(1, 7)]
@@ -62,3 +62,10 @@ def test_customers_are_recognised(spark):
     assert got == {10: 1, 11: 2, 12: None, 13: None, 14: None, 15: None, 16: 7}
     assert match_customers(listed.limit(0), own).collect() == []
     assert {r.customer_id for r in match_customers(listed, own.limit(0)).collect()} == {None}
+
+
+def test_keys_travel_without_the_fields(spark, capsys):
+    people = spark.createDataFrame([(1, "Mara", "Wexley", "Elm 1", "Ayton", "TX", "00123")], ["customer_id", *FIELDS])
+    match_customers(people.withColumnRenamed("customer_id", "record_id"), people).explain()
+    kept = [line.rsplit("), [", 1)[1] for line in capsys.readouterr().out.splitlines() if "Generate explode" in line]
+    assert len(kept) == 2 and not any("customer_" in columns for columns in kept)
