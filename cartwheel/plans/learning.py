@@ -7,8 +7,11 @@ their intermediate tables to the shared checkpoint folder to cut the lineage.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -140,30 +143,68 @@ def numbered(rows: DataFrame, name: str, number: str, buckets: int = 1024) -> Da
     return kinds.select(name, (place * buckets + F.col("bucket")).cast("int").alias(number))
 
 
+def _unrated_of_blocks(k: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Score the users and movies of each row and keep the ``k`` best unrated movies of every user."""
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            people, place = np.unique(row.users, return_index=True)
+            ids, column = np.unique(row.movie_ids, return_index=True)  # equal scores go by movie id
+            scores = np.zeros((len(people), len(ids)), np.float32)
+            for a, b in zip(row.user_features.reshape(len(people), -1)[place].T, row.item_features.reshape(len(ids), -1)[column].T):
+                scores += np.multiply.outer(a, b)  # added up in this order, they equal the model's own predictions
+            numbers = row.items[column]
+            by_number = np.argsort(numbers)
+            at = np.minimum(np.searchsorted(numbers, row.rated_items, sorter=by_number), len(ids) - 1)
+            here = numbers[by_number[at]] == row.rated_items
+            scores[np.searchsorted(people, row.rated_users[here]), by_number[at[here]]] = -np.inf
+            least = np.partition(scores, -k, axis=1)[:, -k, None] if k < len(ids) else -np.inf
+            who, what = np.nonzero((scores >= least) & (scores > -np.inf))
+            best = np.lexsort((what, -scores[who, what], who))
+            who, what = who[best], what[best]
+            first = np.searchsorted(who, np.arange(len(people) + 1))
+            kept = [slice(lo, min(lo + k, hi)) for lo, hi in zip(first[:-1], first[1:])]
+            losses, chosen = -scores[who, what], ids[what]
+            yield pd.DataFrame({"user": people, "loss": [losses[s] for s in kept], "movie_id": [chosen[s] for s in kept]})
+
+
+def best_unrated(user_factors: DataFrame, item_factors: DataFrame, pairs: DataFrame, items: DataFrame, k: int,
+                 users_per_block: int = 512, items_per_block: int = 16384) -> DataFrame:
+    """Per ``user`` an array ``best`` of the ``k`` movies with the highest scores among those that ``pairs`` does not hold,
+    each with its ``loss`` (the negative score) and ``movie_id``.
+
+    Blocks of users meet blocks of movies, so that scores are products of small matrices.  A user's rated movies
+    are left out there, and only k movies of each block are shuffled.
+    """
+    people = (user_factors.groupBy(F.expr(f"id DIV {users_per_block}").alias("block"))
+              .agg(F.collect_list(F.struct("id", "features")).alias("u")))
+    rated = (pairs.groupBy(F.expr(f"user DIV {users_per_block}").alias("block"))
+             .agg(F.collect_list(F.struct("user", "item")).alias("r")))
+    movies = (item_factors.join(items, F.col("id") == F.col("item"))
+              .groupBy(F.expr(f"id DIV {items_per_block}")).agg(F.collect_list(F.struct("id", "movie_id", "features")).alias("i")))
+    blocks = people.join(rated, "block").crossJoin(movies).select(
+        F.col("u.id").alias("users"), F.flatten("u.features").alias("user_features"),
+        F.col("r.user").alias("rated_users"), F.col("r.item").alias("rated_items"),
+        F.col("i.id").alias("items"), F.col("i.movie_id").alias("movie_ids"), F.flatten("i.features").alias("item_features"))
+    best = blocks.mapInPandas(partial(_unrated_of_blocks, k), "user int, loss array<float>, movie_id array<bigint>")
+    return (best.groupBy("user").agg(F.flatten(F.collect_list(F.arrays_zip("loss", "movie_id"))).alias("all"))
+            .select("user", F.slice(F.array_sort("all"), 1, k).alias("best")))
+
+
 def movie_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10, rank: int = 12,
                           max_iter: int = 10, reg: float = 0.1) -> DataFrame:
     """Ten movies each user has not rated, ranked by a matrix-factorisation model (ALS) learned
     from all ratings (a user's repeated ratings of a movie are averaged).
 
-    To leave k unrated movies after removing rated ones, a user gets k more candidates than the next
-    power of two (32 at least) of their rated movies, with one pass for each such size.  The model takes
-    32-bit ids only, so users and movies are numbered first.
+    The model takes 32-bit ids only, so users and movies are numbered first.
     """
     means = ratings.groupBy("user_id", "movie_id").agg(F.avg(F.col("rating").cast("double")).alias("rating"))
     users, items = numbered(ratings, "user_id", "user").checkpoint(), numbered(ratings, "movie_id", "item").checkpoint()
     pairs = means.join(users, "user_id").join(items, "movie_id").select("user", "item", "rating").checkpoint()
     model = ALS(userCol="user", itemCol="item", ratingCol="rating", rank=rank, maxIter=max_iter,
                 regParam=reg, coldStartStrategy="drop", seed=7).fit(pairs)
-    power = F.ceil(F.log2(F.greatest(F.count(F.lit(1)), F.lit(32)))).cast("int")
-    sized = pairs.groupBy("user").agg(power.alias("power")).checkpoint()
-    passes = [model.recommendForUserSubset(sized.where(F.col("power") == p).select("user"), k + 2 ** p)
-              for (p,) in sized.select("power").distinct().collect()]  # at most 27 sizes
-    flat = (reduce(DataFrame.unionByName, passes).select("user", F.explode("recommendations").alias("rec"))
-            .select("user", "rec.item", F.col("rec.rating").cast("double").alias("score")))
-    unrated = (flat.join(pairs.select("user", "item"), ["user", "item"], "left_anti")
-               .join(users, "user").join(items, "item").select("user_id", "movie_id", "score"))
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "movie_id")
-    best = unrated.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    best = (best_unrated(model.userFactors, model.itemFactors, pairs, items, k).join(users, "user")
+            .select("user_id", F.posexplode("best").alias("place", "movie"))
+            .select("user_id", (F.col("place") + 1).alias("rank"), "movie.movie_id", (-F.col("movie.loss").cast("double")).alias("score")))
     return (best.join(movies.select("movie_id", "title"), "movie_id", "left")
             .select("user_id", "rank", "movie_id", "title", "score"))
 

@@ -64,3 +64,19 @@ def test_recommendations_take_ids_beyond_32_bits_and_heavy_raters(spark):
     got = movie_recommendations(ratings, movies, k=5).select("user_id", "movie_id").collect()
     assert len(got) == 100 and min(r.user_id for r in got) == big
     assert not {tuple(r) for r in got} & {(r.user_id, r.movie_id) for r in ratings.collect()}
+
+
+def test_best_unrated_movies_of_many_blocks_equal_a_full_comparison(spark):
+    users = [(u, [float(u % 3), 1.0]) for u in range(11)]
+    movies = [(m, [float(m % 4), float(m % 2)]) for m in range(13)]  # equal scores are frequent
+    rated = [(u, m) for u in range(11) for m in range(13) if (u * m) % 3 == 1 or u == 5 and m > 1]
+    factors = "id int, features array<float>"
+    got = learning.best_unrated(spark.createDataFrame(users, factors), spark.createDataFrame(movies, factors),
+                                spark.createDataFrame(rated, "user int, item int"),
+                                spark.createDataFrame([(m, 100 - m) for m in range(13)], "item int, movie_id long"),
+                                k=4, users_per_block=3, items_per_block=5).collect()
+    score = lambda a, b: sum(x * y for x, y in zip(a, b))
+    want = {u: sorted((-score(f, g), 100 - m) for m, g in movies if (u, m) not in rated)[:4] for u, f in users}
+    with_ratings = {u // 3 for u, _ in rated}
+    assert with_ratings == {0, 1, 2, 3} and len(want[5]) == 2
+    assert {r.user: [(b.loss, b.movie_id) for b in r.best] for r in got} == want
