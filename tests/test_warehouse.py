@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.plans import baskets, demand, fraud, movies, warehouse
 from cartwheel.plans.revenue import revenue_by_day
-from cartwheel.sources.compare import compare_tables
+from cartwheel.sources.compare import compare_tables, in_differing_ranges
 from cartwheel.sources.versioned import VersionedTable
 from cartwheel.tables import SCHEMAS, Retail
 from tests.helpers import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
@@ -157,6 +157,29 @@ def test_comparison_counts_rows_as_often_as_they_occur(spark, scratch_dir):
         compare_tables({"x": (source, copy.drop("tags"))}, path)
 
 
+def test_a_large_comparison_takes_only_the_rows_of_differing_key_ranges(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("cartwheel.sources.compare.ROWS_PER_TASK", 10)
+    make = lambda rows: spark.createDataFrame(rows, "id long, a string, b string")
+    same = [(i, f"a{i}", None) for i in range(-1000, 1000)] + [(5, "twice", "")] * 2
+    source = make(same + [(2001, "x", None), (2002, "1", "2"), (2003, "1", "1"), (2100, "lost", "")] + [(2200, "hot", "")] * 300 + [(None, "no key", None)] * 2)
+    copy = make(same + [(2001, None, "x"), (2002, "1", "1"), (2003, "1", "2"), (2300, "new", "")] + [(2200, "hot", "")] * 299 + [(None, "no key", None)])
+    left = in_differing_ranges(source, copy, 2308)
+    assert [df.where("id < 1000").count() for df in left] == [0, 0]
+    assert [df.where("id IS NULL").count() for df in left] == [2, 1]
+    path = fresh(scratch_dir, "ranges")
+    assert list(map(tuple, compare_tables({"t": (source, copy), "same": (source, source)}, path).collect())) == [("t", 2308, 2306, 6, 4), ("same", 2308, 2308, 0, 0)]
+    found = spark.read.parquet(f"{path}/t").select("side", "times", "row.id", "row.a", "row.b").collect()
+    assert Counter(map(tuple, found)) == Counter([
+        ("missing", 1, 2001, "x", None), ("extra", 1, 2001, None, "x"), ("missing", 1, 2002, "1", "2"), ("extra", 1, 2002, "1", "1"),
+        ("missing", 1, 2003, "1", "1"), ("extra", 1, 2003, "1", "2"), ("missing", 1, 2100, "lost", ""), ("extra", 1, 2300, "new", ""),
+        ("missing", 1, 2200, "hot", ""), ("missing", 1, None, "no key", None)])
+    # without a whole number in the first column, or with nested ones, all rows are compared
+    words, lists = spark.createDataFrame([(str(i), i) for i in range(50)], "id string, n int"), spark.createDataFrame([(1, [None, "a"])] * 20, "id int, tags array<string>")
+    turned = spark.createDataFrame([(1, ["a", None])] * 20, lists.schema)
+    got = compare_tables({"words": (words, words.where("n > 0")), "lists": (lists, turned)}, fresh(scratch_dir, "whole")).collect()
+    assert list(map(tuple, got)) == [("words", 50, 49, 1, 0), ("lists", 20, 20, 20, 20)]
+
+
 def test_merges_keep_the_highest_version(spark, scratch_dir):
     schema = spark.createDataFrame([], "id long, state string, version int").schema
     table = VersionedTable(spark, fresh(scratch_dir, "merged"), schema, "id", width=10)
