@@ -9,8 +9,12 @@ output stays exactly-once.
 
 from __future__ import annotations
 
+from functools import reduce
+from heapq import nlargest
+from operator import or_
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +23,8 @@ from cartwheel.sources import avro as avro_io
 from cartwheel.tables import SCHEMAS
 
 FRAUD_STATUS = "SUSPECTED_FRAUD"
+#: Neighbouring order ids that are looked up together among saved rows, and the number of their last block.
+IDS_PER_BLOCK, LAST_BLOCK = 10_000, 100_000
 
 
 def _trigger(writer, once: bool, interval: str):
@@ -207,6 +213,24 @@ def new_revenue(rows: DataFrame) -> DataFrame:
         F.sum((F.col("new") | F.col("first_lines")).cast("int")).alias("order_count"))
 
 
+def id_block(key: str) -> Column:
+    """The number of the block of ``IDS_PER_BLOCK`` neighbouring ids that holds ``key``; the first and the last block hold all beyond."""
+    return F.least(F.greatest(F.floor(F.col(key) / IDS_PER_BLOCK), F.lit(0)), F.lit(LAST_BLOCK))
+
+
+def near(key: str, low: int | None, high: int | None, blocks: list[int], most: int = 20) -> Column:
+    """Whether ``key`` lies between ``low`` and ``high`` and, roughly, in one of ``blocks``.
+
+    The blocks become at most ``most`` ranges, which a Parquet scan can look up in its statistics: the widest gaps between
+    them are left out, narrower ones are not."""
+    blocks = sorted(blocks)
+    gaps = {(a, b): b - a for a, b in zip(blocks, blocks[1:]) if b - a > 1}
+    left_out = sorted(nlargest(most - 1, gaps, key=gaps.get))
+    starts = [low, *[b * IDS_PER_BLOCK for _, b in left_out]]
+    ends = [*[(a + 1) * IDS_PER_BLOCK - 1 for a, _ in left_out], high]
+    return reduce(or_, [F.col(key).between(start, end) for start, end in zip(starts, ends)])
+
+
 def start_revenue_by_day(spark: SparkSession, orders_path: str, items_path: str, output: str, checkpoint: str,
                          once: bool = True, interval: str = "1 minute",
                          max_files: int = MAX_FILES_PER_BATCH,
@@ -214,9 +238,9 @@ def start_revenue_by_day(spark: SparkSession, orders_path: str, items_path: str,
     """Keep a day table of revenue and orders with lines current while orders and lines arrive as
     two streams.
 
-    A line may precede its order by any amount, so every row is kept: each micro-batch saves its own
-    under ``rows/batch=<id>`` and is matched with the saved ones in the range of its order ids, which
-    Parquet finds by its statistics.  Memory holds no earlier rows.  An order counts once, with its
+    A line may precede its order by any amount, so every row is kept: each micro-batch saves its own,
+    sorted by order id, under ``rows/batch=<id>`` and is matched with the saved ones near its order ids,
+    which Parquet finds by its statistics.  Memory holds no earlier rows.  An order counts once, with its
     first line.  Every micro-batch writes a new version of the day table under ``days/batch=<id>``:
     the newest committed version before it plus its own part, one row per day.  A replay replaces
     its own rows and version, so a restart after a failure leaves no double count.
@@ -231,13 +255,15 @@ def start_revenue_by_day(spark: SparkSession, orders_path: str, items_path: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        own = _batch_path(f"{root}/rows", batch_id)
-        batch.write.mode("overwrite").parquet(own)
+        own, seen = _batch_path(f"{root}/rows", batch_id), Observation()
+        # a few far-off ids, of late or lost orders, must not make it read all that lies between
+        ids = (F.min("order_id").alias("low"), F.max("order_id").alias("high"), F.collect_set("_block").alias("blocks"))
+        (batch.withColumn("_block", id_block("order_id")).observe(seen, *ids).drop("_block")
+         .sortWithinPartitions("order_id").write.mode("overwrite").parquet(own))
         read = lambda *paths: spark.read.schema(batch.schema).parquet(*paths)
-        low, high = read(own).agg(F.min("order_id"), F.max("order_id")).first()
         rows = read(own).withColumn("new", F.lit(True))
         if saved := [path for k, path in _committed_paths(spark, f"{root}/rows").items() if k < batch_id]:
-            rows = rows.unionByName(read(*saved).where(F.col("order_id").between(low, high)).withColumn("new", F.lit(False)))
+            rows = rows.unionByName(read(*saved).where(near("order_id", **seen.get)).withColumn("new", F.lit(False)))
         added = new_revenue(rows)
         earlier = {k: path for k, path in _committed_paths(spark, f"{root}/days").items() if k < batch_id}
         if earlier:

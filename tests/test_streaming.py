@@ -7,6 +7,7 @@ import os
 import uuid
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from cartwheel.plans import orders as order_jobs
 from cartwheel.plans import revenue
@@ -83,6 +84,41 @@ def test_revenue_stream_holds_no_rows_in_memory(spark, scratch_dir):
         ("2022-01-01", Decimal("7.70"), 2), ("2022-01-02", Decimal("8.80"), 1)]
 
 
+def test_far_off_ids_do_not_widen_the_search_among_saved_rows(spark):
+    def searched(ids, probe):
+        batch = spark.createDataFrame([(i,) for i in ids], "order_id long")
+        seen = batch.agg(F.min("order_id").alias("low"), F.max("order_id").alias("high"), F.collect_set(jobs.id_block("order_id")).alias("blocks")).first()
+        saved = spark.createDataFrame([(i,) for i in probe], "order_id long")
+        return {r.order_id for r in saved.where(jobs.near("order_id", **seen.asDict())).collect()}
+
+    # two orders that come late or never
+    batch = [7, *range(400_000, 450_000, 500), 2_400_001]
+    assert searched(batch, [*batch, 8, 300_000, 1_000_000, 2_000_000, 3_000_000, None]) == {*batch, 8}
+    # ids beyond the first and the last block, and more gaps than ranges
+    batch = [-10**15, -1, 10**9 - 1, 10**9, 10**15, None, *[k * k * 20_000 for k in range(60)]]
+    found = searched(batch, [*batch, -10**16, 10**16, 59 * 59 * 20_000 - 1_000_000])
+    assert found == {i for i in batch if i is not None}
+    assert searched([None], [None, 1]) == searched([], [1]) == set()
+
+
+def test_revenue_stream_matches_scattered_and_repeated_orders(spark, scratch_dir):
+    root = fresh(scratch_dir, "scattered")
+    money = Decimal("1.50")
+    ids = [-5, 3, 15_000, 2_000_000, 10**9 + 1, 10**15]
+    orders = [(i, f"2022-01-0{1 + k} 00:00:00.0", 1, None) for k, i in enumerate(ids)]
+    lines = [(k, i, 1, 1, money, money) for k, i in enumerate([*ids, *ids, 77])]
+    # the last order comes once more, after its lines
+    for some_orders, some_lines in ((orders[::2], lines[:5]), (orders[1::2], lines[5:9]), (orders[-1:], lines[9:])):
+        drop(spark, some_orders, "retail_orders", root + "/orders")
+        drop(spark, some_lines, "order_items", root + "/items")
+        jobs.run_to_end(jobs.start_revenue_by_day(spark, root + "/orders", root + "/items", root + "/out", root + "/cp"))
+    assert sorted((r.order_date.day, r.revenue, r.order_count) for r in jobs.read_revenue_by_day(spark, root + "/out").collect()) == [
+        *[(k, 2 * money, 1) for k in range(1, 6)], (6, 4 * money, 2)]
+    for path in spark.read.parquet(root + "/out/rows/batch=0").inputFiles():
+        found = [r.order_id for r in spark.read.parquet(path).collect()]
+        assert found == sorted(found)
+
+
 def test_hourly_ratings_count_late_rows_in_their_own_hour(spark, scratch_dir):
     root = fresh(scratch_dir, "ratings")
     base = 1_650_000_000
